@@ -1,0 +1,112 @@
+"""Decode PNG bytes to RGB pixels with NumPy, inside executor tasks.
+
+Spark's ``image`` source decodes files, but the dataset tables carry image
+bytes in a binary column, so this small decoder turns those bytes into
+row-major RGB. It handles the non-interlaced PNG colour types (grey, RGB,
+palette, grey+alpha, RGBA) at 8 or 16 bits per sample: grey is copied to all
+three channels, alpha is dropped without blending, and 16-bit samples keep
+their high byte. Anything else, including truncated or corrupt files, raises
+``ValueError``.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+def _chunks(data: bytes):
+    pos = len(SIGNATURE)
+    while True:
+        if pos + 8 > len(data):
+            raise ValueError("truncated chunk header")
+        (length,) = struct.unpack(">I", data[pos : pos + 4])
+        kind = data[pos + 4 : pos + 8]
+        end = pos + 8 + length
+        if end + 4 > len(data):
+            raise ValueError("truncated chunk")
+        body = data[pos + 8 : end]
+        (crc,) = struct.unpack(">I", data[end : end + 4])
+        if zlib.crc32(kind + body) & 0xFFFFFFFF != crc:
+            raise ValueError("bad chunk checksum")
+        yield kind, body
+        if kind == b"IEND":
+            return
+        pos = end + 4
+
+
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    rows = raw.reshape(height, stride + 1)
+    kinds = rows[:, 0]
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prior = np.zeros(stride, dtype=np.uint8)
+    for y in range(height):
+        line = rows[y, 1:]
+        kind = kinds[y]
+        if kind == 0:
+            cur = line.copy()
+        elif kind == 1:
+            cur = (np.cumsum(line.reshape(-1, bpp).astype(np.uint32), axis=0) % 256).astype(np.uint8).reshape(-1)
+        elif kind == 2:
+            cur = (line.astype(np.uint16) + prior) .astype(np.uint8)
+        elif kind in (3, 4):
+            cur = line.astype(np.int32)
+            up = prior.astype(np.int32)
+            for x in range(0, stride, bpp):
+                left = cur[x - bpp : x] if x else np.zeros(bpp, dtype=np.int32)
+                above = up[x : x + bpp]
+                if kind == 3:
+                    pred = (left + above) // 2
+                else:
+                    corner = up[x - bpp : x] if x else np.zeros(bpp, dtype=np.int32)
+                    p = left + above - corner
+                    pa, pb, pc = np.abs(p - left), np.abs(p - above), np.abs(p - corner)
+                    pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, above, corner))
+                cur[x : x + bpp] = (cur[x : x + bpp] + pred) % 256
+            cur = cur.astype(np.uint8)
+        else:
+            raise ValueError("unknown filter type")
+        out[y] = cur
+        prior = cur
+    return out
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    """RGB pixels of a PNG file as a ``(height, width, 3)`` uint8 array."""
+    if not data or not data.startswith(SIGNATURE):
+        raise ValueError("not a PNG file")
+    header, palette, idat, ended = None, None, [], False
+    for kind, body in _chunks(data):
+        if kind == b"IHDR":
+            header = struct.unpack(">IIBBBBB", body)
+        elif kind == b"PLTE":
+            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+        elif kind == b"IDAT":
+            idat.append(body)
+        elif kind == b"IEND":
+            ended = True
+    if header is None or not ended:
+        raise ValueError("missing header or end")
+    width, height, depth, color, _, _, interlace = header
+    if interlace != 0 or color not in _CHANNELS or depth not in (8, 16) or width == 0 or height == 0:
+        raise ValueError("unsupported PNG layout")
+    channels = _CHANNELS[color]
+    sample_bytes = depth // 8
+    bpp = channels * sample_bytes
+    stride = width * bpp
+    raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
+    if raw.size != height * (stride + 1):
+        raise ValueError("pixel data has the wrong length")
+    pixels = _unfilter(raw, height, stride, bpp).reshape(height, width, channels, sample_bytes)[..., 0]
+    if color == 3:
+        if palette is None or int(pixels.max(initial=0)) >= len(palette):
+            raise ValueError("bad palette")
+        return palette[pixels[..., 0]]
+    if channels in (1, 2):
+        return np.repeat(pixels[..., :1], 3, axis=2)
+    return np.ascontiguousarray(pixels[..., :3])
