@@ -281,7 +281,9 @@ def scale_pixels(decoded: DataFrame, mode: str = "unit") -> DataFrame:
                 names=["canonical_name", "height", "width", "pixels"],
             )
 
-    ok = decoded.where(F.col("error").isNull()).select("canonical_name", "height", "width", "data")
+    ok = decoded.where(F.col("error").isNull()).select(
+        "canonical_name", F.col("height").cast("int"), F.col("width").cast("int"), "data"
+    )
     return ok.mapInArrow(run, "canonical_name string, height int, width int, pixels array<float>")
 
 
