@@ -22,14 +22,14 @@ from pyspark.sql import types as T
 WRITE_RESULT_SCHEMA = "name string, bytes long, error string"
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+def filesystem_for(root: str) -> tuple[pafs.FileSystem, str]:
     if "://" in root and not root.startswith("file://"):
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), root.removeprefix("file://")
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], root: str, name_col: str, content_col: str) -> Iterator[pa.RecordBatch]:
-    fs, base = _filesystem(root)
+    fs, base = filesystem_for(root)
     fs.create_dir(base, recursive=True)
     for batch in batches:
         names = batch.column(name_col).to_pylist()
