@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snoutline.operators import reports as rep
-from snoutline.operators.matching import enrich_matches, opposite_side_top_k, unmatched_reports
+from snoutline.operators.matching import approx_match_reports, enrich_matches, opposite_side_top_k, unmatched_reports
 from snoutline.operators.registry import ReportStore, process_report_batch
 from snoutline.session import new_work_dir
 from snoutline.sources.tables import read_table
@@ -53,6 +53,11 @@ def knn_cosine_job(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("query_report_id", "rank", "match_report_id", "similarity")
 
 
+def approx_match_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate point-in-time matches: random-projection candidates, exact scores."""
+    return approx_match_reports(_searchable(spark, folder), k=K, threshold=THRESHOLD)
+
+
 def enrich_matches_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cosine neighbour pairs with the match's contact details and a 2-place score."""
     return enrich_matches(knn_cosine_job(spark, folder), read_table(spark, folder, "reports"))
