@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snoutline.operators.registry import ReportStore
+from snoutline.plans.matching import POINT_IN_TIME_MATCHES_SQL
+from snoutline.plans.reports_extra import CHANGED_FILES_SQL
 from snoutline.session import new_work_dir
 from snoutline.streaming import reports as report_streaming
 from snoutline.streaming import sync as sync_streaming
@@ -38,3 +40,10 @@ def stream_changed_files_job(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     job.flush(spark)
     return job.actions(spark).select("listed_at", "path", "remote_mtime")
+
+
+STREAMED_MATCHES_SQL = f"""
+SELECT query_report_id, rank, match_report_id, similarity FROM ({POINT_IN_TIME_MATCHES_SQL})
+"""
+
+STREAMED_CHANGES_SQL = f"SELECT listed_at, path, remote_mtime FROM ({CHANGED_FILES_SQL})"
