@@ -52,11 +52,20 @@ def l2_norm(v: str | Column) -> Column:
     return F.sqrt(squared_norm(v))
 
 
-def scale_to_unit(v: str | Column, norm: str | Column) -> Column:
-    """``v / norm`` as doubles; a zero vector stays zero. ``norm`` is a separate column."""
-    v, norm = col(v), col(norm)
-    return F.when(norm > 0, F.transform(v, lambda x: x.cast("double") / norm)).otherwise(
-        F.transform(v, lambda x: F.lit(0.0).cast("double"))
+def scale_to_unit(v: str | Column) -> Column:
+    """``v / |v|`` as doubles; a zero vector stays zero.
+
+    The squared norm is accumulated and applied in one ``aggregate`` call, so the
+    norm is computed once per row rather than once per element.
+    """
+    v = col(v)
+    return F.aggregate(
+        v,
+        F.lit(0.0).cast("double"),
+        lambda acc, x: acc + x.cast("double") * x.cast("double"),
+        lambda acc: F.transform(
+            v, lambda x: F.when(acc > 0, x.cast("double") / F.sqrt(acc)).otherwise(F.lit(0.0).cast("double"))
+        ),
     )
 
 
@@ -76,22 +85,42 @@ def one_hot(index: str | Column, n: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (i == index).cast("float"))
 
 
+def _log_normaliser_state(z: Column, temperature: float) -> tuple:
+    """Running (max, sum of shifted exps) of ``z / temperature``: a one-pass, overflow-free log-sum-exp."""
+    t = F.lit(float(temperature))
+    start = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).cast("double").alias("s"))
+
+    def step(acc, x):
+        y = x.cast("double") / t
+        m = F.greatest(acc["m"], y)
+        return F.struct(m.alias("m"), (acc["s"] * F.exp(acc["m"] - m) + F.exp(y - m)).alias("s"))
+
+    return start, step
+
+
 def softmax(z: str | Column, temperature: float = 1.0) -> Column:
-    """Softmax of ``z / temperature`` in double, shifted by the maximum for stability."""
+    """Softmax of ``z / temperature`` in double.
+
+    One ``aggregate`` pass finds the maximum and the normaliser together, and
+    its finishing step builds the output array, so nothing is recomputed per
+    element.
+    """
     z = col(z)
-    m = F.array_max(z)
-    e = F.transform(z, lambda x: F.exp((x.cast("double") - m) / F.lit(float(temperature))))
-    total = F.aggregate(e, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    return F.transform(e, lambda x: x / total)
+    t = F.lit(float(temperature))
+    start, step = _log_normaliser_state(z, temperature)
+    return F.aggregate(
+        z, start, step, lambda acc: F.transform(z, lambda x: F.exp(x.cast("double") / t - acc["m"]) / acc["s"])
+    )
 
 
 def log_softmax(z: str | Column, temperature: float = 1.0) -> Column:
     """Natural log of ``softmax(z / temperature)``, computed without underflow."""
     z = col(z)
     t = F.lit(float(temperature))
-    m = F.array_max(z)
-    total = F.aggregate(z, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp((x.cast("double") - m) / t))
-    return F.transform(z, lambda x: (x.cast("double") - m) / t - F.log(total))
+    start, step = _log_normaliser_state(z, temperature)
+    return F.aggregate(
+        z, start, step, lambda acc: F.transform(z, lambda x: x.cast("double") / t - acc["m"] - F.log(acc["s"]))
+    )
 
 
 def base64_text(b: str | Column) -> Column:

@@ -76,9 +76,7 @@ def quarantine_bad_reports(reports: DataFrame, dim: int = EMBEDDING_DIM) -> Data
 
 def normalize_embeddings(valid: DataFrame) -> DataFrame:
     """Add ``norm`` and replace ``embedding`` by the unit vector (double); zero stays zero."""
-    return valid.withColumn("norm", l2_norm("embedding")).withColumn(
-        "embedding", scale_to_unit("embedding", "norm")
-    )
+    return valid.withColumn("norm", l2_norm("embedding")).withColumn("embedding", scale_to_unit("embedding"))
 
 
 def searchable_reports(reports: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
