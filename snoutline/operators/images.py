@@ -80,6 +80,34 @@ def decode_images(images: DataFrame) -> DataFrame:
     )
 
 
+def scan_image_files(spark, root: str, glob: str | None = None) -> DataFrame:
+    """Image files decoded by Spark's ``image`` source, as ``canonical_name, height, width, data, error``.
+
+    The source decodes to BGR, BGRA or grey and marks corrupt files with width
+    -1; rows are turned into RGB with the alpha channel dropped.
+    """
+    reader = spark.read.format("image").option("dropInvalid", "false")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    images = reader.load(root).select(
+        F.element_at(F.split("image.origin", "/"), -1).alias("canonical_name"),
+        F.col("image.height").alias("height"),
+        F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("channels"),
+        F.col("image.data").alias("raw"),
+    )
+
+    def run(row: dict) -> dict:
+        if row["width"] is None or row["width"] < 0 or row["raw"] is None:
+            return {"canonical_name": row["canonical_name"], "height": None, "width": None, "data": None, "error": UNDECODABLE}
+        h, w, c = row["height"], row["width"], row["channels"]
+        px = np.frombuffer(row["raw"], dtype=np.uint8).reshape(h, w, c)
+        rgb = np.repeat(px, 3, axis=2) if c == 1 else px[..., 2::-1]
+        return {"canonical_name": row["canonical_name"], "height": h, "width": w, "data": np.ascontiguousarray(rgb).tobytes(), "error": None}
+
+    return _map_rows(images, run, _DECODED, "canonical_name string, height int, width int, data binary, error string")
+
+
 # Padding and cropping ----------------------------------------------------------------------------------
 
 _SQUARE = pa.schema([("canonical_name", pa.string()), ("side", pa.int32()), ("data", pa.binary())])
@@ -120,7 +148,7 @@ def _crop(row: dict) -> dict | None:
     side = row["side"]
     square = np.frombuffer(row["data"], dtype=np.uint8).reshape(side, side, 3)
     crop = crop_box(square, row["x0"], row["y0"], row["x1"], row["y1"])
-    if crop.size == 0:
+    if max(crop.shape[0], crop.shape[1]) == 0:
         return None
     padded = pad_to_square(crop)
     return {"canonical_name": row["canonical_name"], "side": padded.shape[0], "data": padded.tobytes()}

@@ -42,6 +42,33 @@ def filter_image_files(files: DataFrame) -> DataFrame:
     return files.where(F.coalesce(is_image_file("path"), F.lit(False)))
 
 
+def label_from_directory(path: str = "path", mode: str = "last"):
+    """Breed label of a file from its class directory ``<wnid>-<Breed name>``.
+
+    ``last``: the lower-cased last hyphen token (``n1-Shih-Tzu`` gives ``tzu``).
+    ``full``: the name after the id with hyphens joined by underscores, lower-cased
+    (``n1-Shih-Tzu`` gives ``shih_tzu``).
+    """
+    parent = parent_dir_name(path)
+    if mode == "last":
+        return F.lower(F.substring_index(parent, "-", -1))
+    if mode == "full":
+        after_id = F.regexp_replace(parent, r"^[^-]*-", "")
+        return F.lower(F.regexp_replace(after_id, "-", "_"))
+    raise ValueError("mode must be 'last' or 'full'")
+
+
+def parse_canonical_name(path: str = "path"):
+    """``label, source, stem`` of a canonical file name ``<label>-<source>-<number>.<ext>``."""
+    base = base_name(path)
+    parts = F.split(F.substring_index(base, ".", 1), "-")
+    return (
+        F.element_at(parts, 1).alias("label"),
+        F.element_at(parts, -2).alias("source"),
+        F.substring_index(base, ".", 1).alias("stem"),
+    )
+
+
 def _number(source, base):
     sd_number = F.substring_index(F.substring_index(base, "_", -1), ".", 1)
     ts_number = F.substring_index(base, ".", 1)
@@ -65,7 +92,7 @@ def name_pooled_files(files: DataFrame) -> DataFrame:
         kind = F.when(match, F.lit(knd)).otherwise(kind)
     classified = files.withColumn("source", source).withColumn("kind", kind).where(F.col("kind").isNotNull())
     base = base_name("path")
-    label = F.lower(F.substring_index(parent_dir_name("path"), "-", -1))
+    label = label_from_directory("path", "last")
     ext = F.when(F.col("kind") == "image", F.lit(".jpg")).otherwise(F.lit(".json"))
     return classified.withColumn("label", label).withColumn(
         "canonical_name",

@@ -90,3 +90,16 @@ def read_json_files(spark: SparkSession, root: str, schema: T.StructType, glob:
         .json(root)
     )
     return df.withColumn("stem", F.regexp_replace(F.col("_metadata.file_name"), r"\.json$", ""))
+
+
+def scan_files(spark: SparkSession, root: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """A folder tree as a table: ``path, modification_time, length, content`` (one row per file).
+
+    Spark's ``binaryFile`` source skips empty files and names starting with ``_``
+    or ``.``; its glob applies to base names and is case-sensitive.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
+    return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
