@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snoutline.functions.columns import all_finite, argmax, log_softmax, round_places, softmax
+from snoutline.session import small_side
 
 CLIP = 1e-7
 
@@ -18,18 +19,18 @@ def usable_logits(logits: str, n_labels: int):
     return F.col(logits).isNotNull() & (F.size(logits) == F.lit(n_labels)) & all_finite(logits)
 
 
-def with_label_index(df: DataFrame, vocab: DataFrame, label: str = "label") -> DataFrame:
+def with_label_index(df: DataFrame, vocab: DataFrame, label: str = "label", n_labels: int | None = None) -> DataFrame:
     """Add ``label_index`` from the vocabulary (exact label match; null when absent).
 
-    The vocabulary has one row per class, so it is broadcast.
+    The vocabulary has one row per class; it is broadcast when its counted size allows.
     """
     v = vocab.select(F.col("label").alias("_vocab_label"), F.col("label_index"))
-    return df.join(F.broadcast(v), F.col(label) == F.col("_vocab_label"), "left").drop("_vocab_label")
+    return df.join(small_side(v, n_labels), F.col(label) == F.col("_vocab_label"), "left").drop("_vocab_label")
 
 
 def evaluate_classifier(predictions: DataFrame, vocab: DataFrame, n_labels: int) -> DataFrame:
     """Per model and split: rows, argmax accuracy, clipped cross-entropy and excluded rows."""
-    rows = with_label_index(predictions, vocab)
+    rows = with_label_index(predictions, vocab, n_labels=n_labels)
     ok = usable_logits("logits", n_labels) & F.col("label_index").isNotNull()
     p_true = F.element_at(softmax("logits"), F.col("label_index") + 1)
     scored = rows.select(
@@ -65,7 +66,7 @@ def top_k_labels(predictions: DataFrame, vocab: DataFrame, n_labels: int, k: int
         round_places(-F.col("_top.neg"), places).alias("probability"),
     )
     v = vocab.select(F.col("label_index").alias("_li"), "label")
-    return out.join(F.broadcast(v), F.col("label_index") == F.col("_li"), "left").select(
+    return out.join(small_side(v, n_labels), F.col("label_index") == F.col("_li"), "left").select(
         "image_key", "model", "rank", "label_index", "label", "probability"
     )
 
@@ -91,7 +92,7 @@ def distillation_loss(
     t = one.where(F.col("model") == teacher).where(usable_logits("logits", n_labels)).select(
         "image_key", F.col("logits").alias("_t")
     )
-    pairs = with_label_index(s.join(t, "image_key"), vocab).where(F.col("label_index").isNotNull())
+    pairs = with_label_index(s.join(t, "image_key"), vocab, n_labels=n_labels).where(F.col("label_index").isNotNull())
     hard = -F.element_at(log_softmax("_s"), F.col("label_index") + 1)
     soft = -F.aggregate(
         F.zip_with(softmax("_t", temperature), log_softmax("_s", temperature), lambda p, lq: p * lq),

@@ -15,7 +15,7 @@ is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snoutline.functions.columns import base_name, last_extension, parent_dir_name
@@ -107,8 +107,8 @@ def pool_sources(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     with that name goes to ``collisions`` (with ``reason = 'name_collision'``).
     """
     named = name_pooled_files(files)
-    per_name = Window.partitionBy("canonical_name")
-    counted = named.withColumn("_paths", F.count(F.lit(1)).over(per_name))
+    paths = named.groupBy("canonical_name").agg(F.count(F.lit(1)).alias("_paths"))
+    counted = named.join(paths, "canonical_name")
     kept = counted.where(F.col("_paths") == 1).drop("_paths")
     collisions = counted.where(F.col("_paths") > 1).drop("_paths").withColumn("reason", F.lit("name_collision"))
     return kept, collisions

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snoutline.operators.positions import ordered_positions
+from snoutline.session import small_side
 
 SPLITS = ("train", "validation", "test")
 
@@ -95,7 +96,7 @@ def stratified_split(df: DataFrame, key: str, label: str, holdout: float = 0.3,
     ordered = ordered_positions(
         df.select(key, label), order_by=[seeded_order(seed, key), F.col(key)], group_by=[label], out="_pos"
     )
-    joined = ordered.join(F.broadcast(quota_df), F.col(label).eqNullSafe(F.col("_label")))
+    joined = ordered.join(small_side(quota_df, len(quotas)), F.col(label).eqNullSafe(F.col("_label")))
     split = (
         F.when(F.col("_pos") < F.col("_test"), F.lit("test"))
         .when(F.col("_pos") < F.col("_held"), F.lit("validation"))
@@ -136,7 +137,7 @@ def assign_shards(
     ordered = ordered_positions(df.select(key, group), order_by=[key], group_by=[group], out="_pos")
     shard = F.floor(F.col("_pos") / F.col("_step")).cast("int")
     return (
-        ordered.join(F.broadcast(counts), F.col(group).eqNullSafe(F.col("_g")))
+        ordered.join(counts, F.col(group).eqNullSafe(F.col("_g")))
         .withColumn("shard", shard)
         .select(
             key,

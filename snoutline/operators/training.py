@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from snoutline.functions.columns import softmax
 from snoutline.operators.evaluation import usable_logits
+from snoutline.session import small_side
 
 REG_GRID = (1e-3, 1e-2)
 
@@ -80,7 +81,7 @@ def blended_targets(
     """
     v = vocab.select(F.col("label").alias("_vl"), F.col("label_index").alias("_y"))
     rows = train.where(F.col("label").isNotNull() & F.col("features").isNotNull()).join(
-        F.broadcast(v), F.col("label") == F.col("_vl"), "inner"
+        small_side(v, n_labels), F.col("label") == F.col("_vl"), "inner"
     )
     teacher = (
         teacher_scores.where(usable_logits("logits", n_labels))
@@ -114,10 +115,12 @@ def fit_student(targets: DataFrame, reg: float = 1e-3, max_iter: int = 100) -> P
     return Pipeline(stages=stages).fit(rows)
 
 
-def score_student(model: PipelineModel, rows: DataFrame, vocab: DataFrame, key: str = "image_key") -> DataFrame:
+def score_student(
+    model: PipelineModel, rows: DataFrame, vocab: DataFrame, key: str = "image_key", n_labels: int | None = None
+) -> DataFrame:
     """``key, predicted_label, probability`` with labels from the vocabulary."""
     scored = model.transform(_vectors(rows.where(F.col("features").isNotNull())))
     v = vocab.select(F.col("label_index").cast("double").alias("_pi"), F.col("label").alias("predicted_label"))
-    return scored.join(F.broadcast(v), F.col("prediction") == F.col("_pi"), "left").select(
+    return scored.join(small_side(v, n_labels), F.col("prediction") == F.col("_pi"), "left").select(
         key, "predicted_label", F.array_max(vector_to_array("probability")).alias("probability")
     )

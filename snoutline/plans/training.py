@@ -26,4 +26,4 @@ def fit_student_job(spark: SparkSession, folder: str) -> DataFrame:
     teacher = read_table(spark, folder, "predictions").where(F.col("model") == "teacher")
     targets = tr.blended_targets(features.where(F.col("split") == "train"), teacher, vocab, n_labels)
     model = tr.fit_student(targets)
-    return tr.score_student(model, features.where(F.col("split") == "test"), vocab)
+    return tr.score_student(model, features.where(F.col("split") == "test"), vocab, n_labels=n_labels)
