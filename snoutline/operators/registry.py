@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from snoutline.operators.matching import above_threshold, attach_contacts, opposite_side_top_k
 from snoutline.operators.positions import ordered_positions
 from snoutline.operators.reports import EMBEDDING_DIM, normalize_embeddings, side_of, split_reports
+from snoutline.session import small_side
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -158,7 +159,12 @@ def process_report_batch(
     Returns the quarantine counts observed while processing the batch.
     """
     prior = store.registry(spark).where(F.col("batch_id") < batch_id)
-    fresh = reports.join(prior.select("report_id"), "report_id", "left_anti")
+    # Replays: find which of the batch's ids are registered already. The batch's
+    # distinct ids are the small side when their count allows; the registry's id
+    # column is only scanned, never shuffled whole.
+    batch_ids = reports.select("report_id").distinct()
+    seen = prior.select("report_id").join(small_side(batch_ids, batch_ids.count()), "report_id", "left_semi")
+    fresh = reports.join(seen, "report_id", "left_anti")
     good, bad = split_reports(fresh, dim)
 
     _overwrite_partitions(
@@ -172,7 +178,11 @@ def process_report_batch(
     registered = store.registry(spark).where(F.col("batch_id") <= batch_id)
     queries = registered.where(F.col("batch_id") == batch_id)
     pairs = opposite_side_top_k(queries, registered, k=k, arrival=True, block_rows=block_rows)
-    matches = attach_contacts(above_threshold(pairs, threshold), registered)
+    # The neighbour pairs are stored before contacts are attached, so the search runs once.
+    pairs_path = f"{store.root}/pairs/batch_id={batch_id}"
+    above_threshold(pairs, threshold).write.mode("overwrite").parquet(pairs_path)
+    found = spark.read.schema(pairs.schema).parquet(pairs_path)
+    matches = attach_contacts(found, registered, keyed=True)
     _overwrite_partitions(
         matches.withColumn("batch_id", F.lit(batch_id).cast("long")), store.matches_path, ["batch_id"]
     )
