@@ -3,8 +3,8 @@
 Images travel as ``height, width, data`` with ``data`` the row-major RGB bytes.
 Geometry (sizes, offsets, boxes) is computed as columns; pixels move through
 Python once per stage in Arrow batches (``mapInArrow``), with NumPy doing the
-per-image work. Output batches are capped by rows so a batch of large images
-stays within memory.
+per-image work. Output batches are capped by rows and by bytes so a batch of
+large images stays within memory.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from snoutline.functions.png import decode_png
 
 UNDECODABLE = "undecodable"
 MAX_ROWS_PER_BATCH = 256
+MAX_BYTES_PER_BATCH = 64 << 20
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -28,13 +29,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _row_bytes(row: dict) -> int:
+    return sum(len(v) for v in row.values() if isinstance(v, (bytes, bytearray)))
+
+
 def _emit(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of at most ``MAX_ROWS_PER_BATCH`` rows or ``MAX_BYTES_PER_BATCH`` of pixels."""
     buffer: list[dict] = []
+    size = 0
     for row in rows:
         buffer.append(row)
-        if len(buffer) >= MAX_ROWS_PER_BATCH:
+        size += _row_bytes(row)
+        if len(buffer) >= MAX_ROWS_PER_BATCH or size >= MAX_BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(buffer, schema=schema)
-            buffer = []
+            buffer, size = [], 0
     if buffer:
         yield pa.RecordBatch.from_pylist(buffer, schema=schema)
 
