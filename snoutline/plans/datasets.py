@@ -169,6 +169,33 @@ def extract_archives_job(spark: SparkSession, folder: str) -> DataFrame:
     return members
 
 
+def dataset_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw input the dataset jobs reject, with the stage that rejects it and why.
+
+    ``stage, item, reason``: name collisions when pooling, unreadable archives and
+    unsafe members when unpacking, annotations without a usable box, images
+    without an annotation, and images that cannot be decoded.
+    """
+    raw = files(spark, folder)
+    kept, collisions = pool.pool_sources(raw)
+    images = kept.where(F.col("kind") == "image")
+    notes = ann.parse_annotations(kept.where(F.col("kind") == "annotation"))
+    _, unpack = extract_archives(raw)
+    pairs = ann.join_annotations(images, notes)
+    undecodable = img.decode_images(images).where(F.col("error").isNotNull())
+
+    def rows(stage: str, df: DataFrame, item, reason) -> DataFrame:
+        return df.select(F.lit(stage).alias("stage"), item.alias("item"), reason.alias("reason"))
+
+    return (
+        rows("pool", collisions, F.col("path"), F.col("reason"))
+        .unionByName(rows("unpack", unpack, F.concat_ws("!", "archive", "member"), F.col("reason")))
+        .unionByName(rows("annotate", notes.where(F.col("error").isNotNull()), F.col("stem"), F.col("error")))
+        .unionByName(rows("pair", pairs.where(F.col("error").isNotNull()), F.col("canonical_name"), F.col("error")))
+        .unionByName(rows("decode", undecodable, F.col("canonical_name"), F.col("error")))
+    )
+
+
 POOLED_SQL = """
 WITH f AS (
   SELECT *, string_split(path, '/')[-1] AS base, string_split(path, '/')[-2] AS parent FROM dataset_files

@@ -1,11 +1,10 @@
-"""Detection and folder-sync jobs: crop boxes for report images, and changed files per poll."""
+"""Detection jobs: keep dog detections and choose each report's crop box."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snoutline.operators.detections import filter_detections, first_detection
-from snoutline.operators.sync import changed_files
 from snoutline.sources.tables import read_table
 
 
@@ -18,10 +17,6 @@ def first_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     return first_detection(read_table(spark, folder, "reports"), survivors)
 
 
-def changed_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    return changed_files(read_table(spark, folder, "sync_listings"))
-
-
 DOG_DETECTIONS_SQL = """
 SELECT report_id, pos, score,
        printf('%.2f', box[1]::DOUBLE)::DOUBLE AS xmin, printf('%.2f', box[2]::DOUBLE)::DOUBLE AS ymin,
@@ -41,12 +36,3 @@ SELECT r.report_id,
        f.b IS NOT NULL AS from_detection
 FROM r LEFT JOIN f ON f.report_id = r.report_id
 """
-
-CHANGED_FILES_SQL = """
-WITH l AS (SELECT DISTINCT listed_at, side, path, mtime FROM sync_listings),
-r AS (SELECT listed_at, path, mtime AS remote_mtime FROM l WHERE side = 'remote'),
-c AS (SELECT listed_at, path, max(mtime) AS local_mtime FROM l WHERE side = 'local' GROUP BY listed_at, path)
-SELECT r.listed_at, r.path, r.remote_mtime, c.local_mtime
-FROM r LEFT JOIN c ON c.listed_at = r.listed_at AND c.path = r.path
-WHERE c.local_mtime IS NULL OR c.local_mtime < r.remote_mtime
-"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snoutline.operators.registry import ReportStore
 from snoutline.plans.matching import POINT_IN_TIME_MATCHES_SQL
-from snoutline.plans.reports_extra import CHANGED_FILES_SQL
+from snoutline.plans.sync import CHANGED_FILES_SQL
 from snoutline.session import new_work_dir
 from snoutline.streaming import reports as report_streaming
 from snoutline.streaming import sync as sync_streaming

@@ -106,3 +106,17 @@ def test_transform_stage_rerun_writes_nothing_new(spark, tables):
     ]
     notes = os.listdir(store.annotations_path)
     assert notes and all(n.endswith(".json") for n in notes)
+
+
+def test_dataset_quarantine_collects_every_stage(spark, tables):
+    from snoutline.plans import datasets
+
+    folder = os.path.join(tables, "sf0.01")
+    got = {(r["stage"], r["item"], r["reason"]) for r in datasets.dataset_quarantine_job(spark, folder).collect()}
+    undecodable = {("decode", r["canonical_name"], "undecodable")
+                   for r in datasets.decode_images_job(spark, folder).where(F.col("error").isNotNull()).collect()}
+    unpaired = {("pair", r["canonical_name"], r["error"])
+                for r in datasets.join_annotations_job(spark, folder).where(F.col("error").isNotNull()).collect()}
+    assert undecodable and undecodable <= got
+    assert unpaired <= got
+    assert {s for s, _, _ in got} >= {"unpack", "decode", "pair"}

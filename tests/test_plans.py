@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from snoutline.plans import catalog, datasets, evaluation, features, matching, reports_extra
+from snoutline.plans import catalog, datasets, detections, evaluation, features, matching, sync
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsIn", "FlatMapCoGroupsIn")
 
@@ -25,9 +25,9 @@ NATIVE_JOBS = {
     "assign_batches": features.assign_batches_job,
     "shuffle_rows": features.shuffle_rows_job,
     "encode_labels": features.encode_labels_job,
-    "filter_detections": reports_extra.filter_detections_job,
-    "first_detection": reports_extra.first_detection_job,
-    "changed_files": reports_extra.changed_files_job,
+    "filter_detections": detections.filter_detections_job,
+    "first_detection": detections.first_detection_job,
+    "changed_files": sync.changed_files_job,
     "pool_sources": datasets.pool_sources_job,
     "parse_annotations": datasets.parse_annotations_job,
     "join_annotations": datasets.join_annotations_job,

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from snoutline.operators.registry import ReportStore
-from snoutline.plans import matching, reports_extra
+from snoutline.plans import matching, sync
 from snoutline.streaming import reports as report_streaming
 from snoutline.streaming import sync as sync_streaming
 
@@ -103,6 +103,6 @@ def test_mirror_stream_equals_changed_files(spark, tables):
     job.flush(spark)
 
     got = _sorted_rows(job.actions(spark).select("listed_at", "path", "remote_mtime"))
-    want = _sorted_rows(reports_extra.changed_files_job(spark, source).select("listed_at", "path", "remote_mtime"))
+    want = _sorted_rows(sync.changed_files_job(spark, source).select("listed_at", "path", "remote_mtime"))
     assert got == want
     assert len(got) > 0
