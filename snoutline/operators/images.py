@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snoutline.functions.png import decode_png
+from snoutline.session import ship_package
 
 UNDECODABLE = "undecodable"
 MAX_ROWS_PER_BATCH = 256
@@ -48,6 +49,7 @@ def _emit(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 
 def _map_rows(df: DataFrame, fn: Callable[[dict], dict | None], arrow_schema: pa.Schema, spark_schema: str) -> DataFrame:
+    ship_package(df.sparkSession)
     def run(batches):
         return _emit((out for out in map(fn, _rows(batches)) if out is not None), arrow_schema)
 
@@ -317,6 +319,7 @@ def scale_pixels(decoded: DataFrame, mode: str = "unit") -> DataFrame:
                 names=["canonical_name", "height", "width", "pixels"],
             )
 
+    ship_package(decoded.sparkSession)
     ok = decoded.where(F.col("error").isNull()).select(
         "canonical_name", F.col("height").cast("int"), F.col("width").cast("int"), "data"
     )
@@ -325,6 +328,7 @@ def scale_pixels(decoded: DataFrame, mode: str = "unit") -> DataFrame:
 
 def to_chw_tensors(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Channel-first float tensors ``x / 255`` with ``shape = [3, h, w]``; rows whose byte length is wrong are quarantined."""
+    ship_package(decoded.sparkSession)
     ok = decoded.where(F.col("error").isNull())
     good_len = F.length("data") == F.col("height") * F.col("width") * 3
     bad = ok.where(~good_len).select("canonical_name", F.lit("wrong_length").alias("reason"))

@@ -83,3 +83,44 @@ def small_side(df, known_rows: int | None, limit: int = BROADCAST_ROW_LIMIT):
     if known_rows is not None and known_rows <= limit:
         return F.broadcast(df)
     return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per application.
+
+    Jobs that run Python in tasks (Arrow batches of pixels, vectors or files)
+    pickle functions of this package by reference, so workers must be able to
+    import it. The package's source files are zipped in memory, written under
+    the work root (a folder every executor can reach) and added with
+    ``addPyFile``, the same mechanism as ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    import snoutline
+    from snoutline.sources.files import filesystem_for
+
+    package_dir = os.path.dirname(os.path.abspath(snoutline.__file__))
+    parent = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    target = f"{new_work_dir(spark, 'package')}/snoutline.zip"
+    fs, path = filesystem_for(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snoutline.session import ship_package
+
 ARCHIVE_SUFFIXES = (".tar", ".zip", ".tar.gz")
 
 _OUT = pa.schema(
@@ -80,6 +82,7 @@ def extract_archives(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``members``: ``archive, member, length, content``; ``quarantine``:
     ``archive, member, reason``. Rows that are not archives give nothing.
     """
+    ship_package(files.sparkSession)
     archives = files.where(F.lower(F.col("path")).isNotNull() & F.col("path").rlike(r"\.(tar|zip|tar\.gz)$"))
     unpacked = archives.select("path", "content").mapInArrow(
         _unpack, "archive string, member string, length long, content binary, reason string"

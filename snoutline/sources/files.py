@@ -65,6 +65,9 @@ def write_files(df: DataFrame, root: str, name_col: str, content_col: str) -> Da
     share a name are reduced to one first, so the outcome does not depend on
     which task finishes last.
     """
+    from snoutline.session import ship_package
+
+    ship_package(df.sparkSession)
     rows = df.select(F.col(name_col).alias("_name"), F.col(content_col).alias("_content")).dropDuplicates(["_name"])
     return rows.mapInArrow(lambda it: _write_batches(it, root, "_name", "_content"), WRITE_RESULT_SCHEMA)
 

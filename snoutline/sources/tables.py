@@ -59,4 +59,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
+    from snoutline.session import ship_package
+
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snoutline.operators.registry import read_or_empty
 from snoutline.operators.sync import changed_files
+from snoutline.session import ship_package
 from snoutline.sources.tables import SCHEMAS
 
 STAGED_SCHEMA = T.StructType([*SCHEMAS["sync_listings"].fields, T.StructField("batch_id", T.LongType())])
@@ -107,6 +108,7 @@ class MirrorJob:
 
     def decide(self, spark: SparkSession, polls: DataFrame) -> None:
         """Compute, copy and record the changed files of the given complete polls."""
+        ship_package(spark)
         rows = self.staged(spark).join(polls, "listed_at", "left_semi").drop("batch_id")
         changed = changed_files(rows)
         if self.copy is None:
