@@ -95,7 +95,8 @@ def ship_package(spark: SparkSession) -> None:
     pickle functions of this package by reference, so workers must be able to
     import it. The package's source files are zipped in memory, written under
     the work root (a folder every executor can reach) and added with
-    ``addPyFile``, the same mechanism as ``--py-files``.
+    ``addPyFile``, the same mechanism as ``--py-files``. A local session whose
+    workers already see the package (same folder or ``PYTHONPATH``) skips this.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -110,6 +111,13 @@ def ship_package(spark: SparkSession) -> None:
 
     package_dir = os.path.dirname(os.path.abspath(snoutline.__file__))
     parent = os.path.dirname(package_dir)
+    if sc.master.startswith("local"):
+        # Local workers start in this process's folder with its PYTHONPATH; when the
+        # package is importable from there, shipping a copy only slows every task.
+        visible = [os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep)]
+        if any(p and os.path.abspath(p) == parent for p in visible):
+            _SHIPPED.add(app)
+            return
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, names in os.walk(package_dir):
