@@ -40,42 +40,59 @@ def _chunks(data: bytes):
         pos = end + 4
 
 
-def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
-    rows = raw.reshape(height, stride + 1)
-    kinds = rows[:, 0]
+def _unfilter_rows(rows: np.ndarray, kinds: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Row by row, for images whose rows only use the None, Sub and Up filters."""
     out = np.zeros((height, stride), dtype=np.uint8)
     prior = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        line = rows[y, 1:]
+        line = rows[y]
         kind = kinds[y]
         if kind == 0:
             cur = line.copy()
         elif kind == 1:
             cur = (np.cumsum(line.reshape(-1, bpp).astype(np.uint32), axis=0) % 256).astype(np.uint8).reshape(-1)
-        elif kind == 2:
-            cur = (line.astype(np.uint16) + prior) .astype(np.uint8)
-        elif kind in (3, 4):
-            cur = line.astype(np.int32)
-            up = prior.astype(np.int32)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp : x] if x else np.zeros(bpp, dtype=np.int32)
-                above = up[x : x + bpp]
-                if kind == 3:
-                    pred = (left + above) // 2
-                else:
-                    corner = up[x - bpp : x] if x else np.zeros(bpp, dtype=np.int32)
-                    p = left + above - corner
-                    pa, pb, pc = np.abs(p - left), np.abs(p - above), np.abs(p - corner)
-                    pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, above, corner))
-                cur[x : x + bpp] = (cur[x : x + bpp] + pred) % 256
-            cur = cur.astype(np.uint8)
         else:
-            raise ValueError("unknown filter type")
+            cur = (line.astype(np.uint16) + prior).astype(np.uint8)
         out[y] = cur
         prior = cur
     return out
 
 
+def _unfilter_wavefront(rows: np.ndarray, kinds: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """All five filters at once, one anti-diagonal of pixels at a time.
+
+    A pixel depends only on its left, upper and upper-left neighbours, which all
+    lie on earlier anti-diagonals, so each diagonal is reconstructed as one
+    vector operation whatever the filter of each row.
+    """
+    width = stride // bpp
+    filtered = rows.reshape(height, width, bpp).astype(np.int32)
+    recon = np.zeros((height + 1, width + 1, bpp), dtype=np.int32)
+    for d in range(height + width - 1):
+        ys = np.arange(max(0, d - width + 1), min(height, d + 1))
+        xs = d - ys
+        left = recon[ys + 1, xs]
+        up = recon[ys, xs + 1]
+        corner = recon[ys, xs]
+        p = left + up - corner
+        pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - corner)
+        paeth = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, corner))
+        kind = kinds[ys][:, None]
+        pred = np.select([kind == 1, kind == 2, kind == 3, kind == 4], [left, up, (left + up) >> 1, paeth], 0)
+        recon[ys + 1, xs + 1] = (filtered[ys, xs] + pred) & 0xFF
+    return recon[1:, 1:].astype(np.uint8).reshape(height, stride)
+
+
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    rows = raw.reshape(height, stride + 1)
+    kinds = rows[:, 0]
+    if kinds.size and int(kinds.max()) > 4:
+        raise ValueError("unknown filter type")
+    if np.any(kinds >= 3):
+        return _unfilter_wavefront(rows[:, 1:], kinds, height, stride, bpp)
+    return _unfilter_rows(rows[:, 1:], kinds, height, stride, bpp)
+
+
 def decode_png(data: bytes) -> np.ndarray:
     """RGB pixels of a PNG file as a ``(height, width, 3)`` uint8 array."""
     if not data or not data.startswith(SIGNATURE):
