@@ -7,6 +7,7 @@ import sys
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark import cloudpickle
 
 from snoutline.operators import reports as rep
@@ -79,11 +80,12 @@ def test_inference_jobs_apply_the_model_per_image(spark):
     assert len(probs) == 5 and all(abs(sum(r["probabilities"]) - 1.0) < 1e-6 for r in probs)
 
 
-def test_approximate_matching_recall_and_exact_scores(spark, tables):
+@pytest.mark.parametrize("two_phase", [False, True])
+def test_approximate_matching_recall_and_exact_scores(spark, tables, two_phase):
     valid = rep.searchable_reports(read_table(spark, os.path.join(tables, "sf0.1"), "reports"))
     exact = {(r[0], r[2]): r[3] for r in match_reports(valid).select(
         "query_report_id", "rank", "match_report_id", "similarity").collect()}
-    approx = approx_match_reports(valid).collect()
+    approx = approx_match_reports(valid, two_phase=two_phase, block_rows=64).collect()
     got = {(r["query_report_id"], r["match_report_id"]): r["similarity"] for r in approx}
     assert len(set(got) & set(exact)) >= 0.95 * len(exact)
     sides = {r["report_id"]: (r["side"], r["seq"]) for r in valid.select("report_id", "side", "seq").collect()}
