@@ -52,8 +52,16 @@ def filter_image_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return pool.filter_image_files(files(spark, folder).select("path", "length"))
 
 
+def _quarantine(spark: SparkSession, rejected: DataFrame, name: str) -> None:
+    """Store a job's rejected rows, with their reasons, in a fresh folder under the work root."""
+    rejected.write.parquet(f"{new_work_dir(spark, name)}/quarantine")
+
+
 def pool_sources_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pooled(spark, folder).select("path", "source", "kind", "label", "canonical_name")
+    """Pooled files under canonical names; files whose names collide are quarantined."""
+    kept, collisions = pool.pool_sources(files(spark, folder).select("path", "modification_time"))
+    _quarantine(spark, collisions.select("path", "canonical_name", "reason"), "pool-collisions")
+    return kept.select("path", "source", "kind", "label", "canonical_name")
 
 
 def dataset_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +144,9 @@ def scale_pixels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def to_chw_tensors_job(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = img.to_chw_tensors(decoded(spark, folder))
+    """Channel-first tensors; decoded rows whose byte length disagrees with their shape are quarantined."""
+    good, bad = img.to_chw_tensors(decoded(spark, folder))
+    _quarantine(spark, bad, "tensor-lengths")
     return good
 
 
@@ -165,7 +175,9 @@ def dimension_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_archives_job(spark: SparkSession, folder: str) -> DataFrame:
-    members, _ = extract_archives(files(spark, folder))
+    """Archive members; unsafe members and unreadable archives are quarantined with a reason."""
+    members, rejected = extract_archives(files(spark, folder))
+    _quarantine(spark, rejected, "archive-members")
     return members
 
 

@@ -55,8 +55,10 @@ def union_manifests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Label indexes and one-hot vectors; rows with a null or unknown label are quarantined."""
     vocab = read_table(spark, folder, "breed_labels")
-    encoded, _ = encode_labels(_features(spark, folder), vocab, vocab.count())
+    encoded, rejected = encode_labels(_features(spark, folder), vocab, vocab.count())
+    rejected.select("image_key", "label", "reason").write.parquet(f"{new_work_dir(spark, 'label-quarantine')}/quarantine")
     return encoded.select("image_key", "label", "label_index", "one_hot")
 
 
