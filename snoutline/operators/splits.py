@@ -179,7 +179,8 @@ def sample_rows(df: DataFrame, key: str, n: int = 1000, seed: int = 215) -> Data
         F.col("id").cast("int").alias("draw"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_pos"),
     )
-    return draws.join(positioned, "_pos").select("draw", key)
+    # The draws table has exactly n rows, so it is the side to broadcast when n is small.
+    return positioned.join(small_side(draws, n), "_pos").select("draw", key)
 
 
 def preview_rows(df: DataFrame, key: str, columns: list[str], n: int = 10) -> DataFrame:
