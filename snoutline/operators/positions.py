@@ -4,6 +4,9 @@ A window partitioned only by a split or a side would put all of its rows in one
 task. Instead the rows are range-partitioned on (group, order) keys so that a
 large group spans several buckets; rows are numbered inside each bucket, and a
 small table of per-bucket totals supplies each bucket's offset within its group.
+Without weights the numbering comes from row ids of the sorted buckets, so the
+rows are shuffled once (the range shuffle) and then only joined with the small
+per-bucket table.
 """
 
 from __future__ import annotations
@@ -35,27 +38,46 @@ def ordered_positions(
     buckets = num_buckets or shuffle_partitions(df.sparkSession)
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
 
-    ranged = (
-        df.repartitionByRange(buckets, *[F.col(g) for g in group_by], *order_cols)
-        .withColumn("_bucket", F.spark_partition_id())
-        .withColumn("_w", w.cast("long"))
-    )
-    in_bucket = Window.partitionBy("_bucket", *group_by).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranged = ranged.withColumn("_within", F.sum("_w").over(in_bucket) - F.col("_w"))
+    keys = [*[F.col(g) for g in group_by], *order_cols]
+    if weight is None:
+        # Unweighted: after the range shuffle each bucket is sorted, and a row's rank in
+        # its (group, bucket) is its row id minus the first id there; no second shuffle.
+        ranged = (
+            df.repartitionByRange(buckets, *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_bucket", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
+            .withColumn("_w", F.lit(1).cast("long"))
+        )
+        firsts = ranged.groupBy(*group_by, "_bucket").agg(
+            F.sum("_w").alias("_total"), F.min("_row").alias("_first")
+        )
+        within = F.col("_row") - F.col("_first")
+    else:
+        ranged = (
+            df.repartitionByRange(buckets, *keys)
+            .withColumn("_bucket", F.spark_partition_id())
+            .withColumn("_w", w.cast("long"))
+        )
+        in_bucket = Window.partitionBy("_bucket", *group_by).orderBy(*order_cols).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        ranged = ranged.withColumn("_within", F.sum("_w").over(in_bucket) - F.col("_w"))
+        firsts = ranged.groupBy(*group_by, "_bucket").agg(F.sum("_w").alias("_total"), F.lit(0).alias("_first"))
+        within = F.col("_within")
 
-    totals = ranged.groupBy(*group_by, "_bucket").agg(F.sum("_w").alias("_total"))
+    totals = firsts
     earlier = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)],
         F.col("_bucket").alias("_ob"),
+        F.col("_first"),
         F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long").alias("_offset"),
     )
     cond = F.col("_bucket") == F.col("_ob")
     for i, g in enumerate(group_by):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     joined = ranged.join(offsets, on=cond, how="inner")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_within")).cast("long")).drop(
-        "_bucket", "_w", "_within", "_offset", "_ob", *[f"_g{i}" for i in range(len(group_by))]
+    return joined.withColumn(out, (F.col("_offset") + within).cast("long")).drop(
+        "_bucket", "_w", "_within", "_row", "_first", "_offset", "_ob", *[f"_g{i}" for i in range(len(group_by))]
     )
