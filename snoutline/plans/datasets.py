@@ -28,27 +28,33 @@ SEED = 215
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw file listing of both labelled trees and the archives."""
     return read_table(spark, folder, "dataset_files")
 
 
 def pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """Loose files of both trees under canonical names, without colliding names."""
     kept, _ = pool.pool_sources(files(spark, folder))
     return kept
 
 
 def pooled_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled image files."""
     return pooled(spark, folder).where(F.col("kind") == "image")
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled images decoded to RGB, undecodable ones flagged."""
     return img.decode_images(pooled_images(spark, folder))
 
 
 def annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled annotations parsed and normalised to the padded square."""
     return ann.parse_annotations(pooled(spark, folder).where(F.col("kind") == "annotation"))
 
 
 def filter_image_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed files whose last extension is jpg or jpeg, before any decoding."""
     return pool.filter_image_files(files(spark, folder).select("path", "length"))
 
 
@@ -65,31 +71,38 @@ def pool_sources_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: pooled images, annotations and distinct labels."""
     return pool.dataset_counts(pooled(spark, folder))
 
 
 def label_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Images per label, most frequent first, to expose class skew."""
     return pool.label_frequency(pooled(spark, folder))
 
 
 def label_vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labels of the pooled images, sorted and numbered from 0."""
     return label_vocabulary(pooled_images(spark, folder))
 
 
 def dataset_fingerprint_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per top-level folder: file count, bytes and an order-free content digest."""
     return pool.dataset_fingerprint(files(spark, folder))
 
 
 def committed_names(images: DataFrame) -> DataFrame:
+    """Canonical names whose output counts as committed (modified before the cut-off)."""
     return images.where(F.col("modification_time") < F.lit(COMMITTED_BEFORE)).select("canonical_name")
 
 
 def skip_existing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled images whose output is not committed yet, chosen before any pixel work."""
     images = pooled_images(spark, folder)
     return pool.skip_existing(images.select("canonical_name", "path"), committed_names(images))
 
 
 def reuse_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pooled image with its saved split; images added after the save get none."""
     images = pooled_images(spark, folder)
     saved = positional_split(committed_names(images), "canonical_name", cuts=(70, 85))
     return reuse_split(images.select("canonical_name", "label"), saved, "canonical_name")
@@ -111,35 +124,43 @@ def _store(df: DataFrame, path: str) -> str:
 
 
 def parse_annotations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Image size and first box of every pooled annotation, normalised at 5 places."""
     return annotations(spark, folder)
 
 
 def denormalize_boxes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer pixel boxes on the padded squares, truncated."""
     return ann.denormalize_boxes(annotations(spark, folder))
 
 
 def join_annotations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pooled image paired with its annotation, or flagged for quarantine."""
     return ann.join_annotations(pooled_images(spark, folder), annotations(spark, folder))
 
 
 def decode_images_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pooled image as RGB pixels, or flagged as undecodable."""
     return decoded(spark, folder)
 
 
 def pad_images_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable image centred on a black square."""
     return img.pad_images(decoded(spark, folder))
 
 
 def crop_to_annotation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded images cropped to their boxes and padded to squares again."""
     boxes = ann.denormalize_boxes(annotations(spark, folder))
     return img.crop_to_annotation(img.pad_images(decoded(spark, folder)), boxes)
 
 
 def pool_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per image, the mean of each colour channel scaled to 0..1."""
     return img.pool_features(decoded(spark, folder))
 
 
 def scale_pixels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded pixels as floats in 0..1."""
     return img.scale_pixels(decoded(spark, folder), mode="unit")
 
 
@@ -151,26 +172,32 @@ def to_chw_tensors_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resize_images_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded squares stretched to 224 x 224 with Lanczos resampling."""
     return img.resize_images(img.pad_images(decoded(spark, folder)), size=224, kernel="lanczos")
 
 
 def letterbox_images_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Images fitted into 224 x 224 keeping their aspect ratio, padded with black."""
     return img.letterbox_images(decoded(spark, folder), size=224)
 
 
 def augment_images_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded random flips, rotations and zooms of every decodable image."""
     return img.augment_images(decoded(spark, folder), seed=SEED)
 
 
 def dimension_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest and largest decoded width and height."""
     return prof.dimension_range(decoded(spark, folder))
 
 
 def dimension_mode_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Most common decoded width and height; the smallest wins ties."""
     return prof.dimension_mode(decoded(spark, folder))
 
 
 def dimension_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty equal-width bins per dimension over its own range, empty bins kept."""
     return prof.dimension_histogram(decoded(spark, folder), bins=20)
 
 

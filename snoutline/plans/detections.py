@@ -9,10 +9,12 @@ from snoutline.sources.tables import read_table
 
 
 def filter_detections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dog detections scoring above 0.9, boxes at 2 places."""
     return filter_detections(read_table(spark, folder, "detections"), label="dog", min_score=0.9)
 
 
 def first_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's crop box: its first surviving dog detection, else the whole image."""
     survivors = filter_detections(read_table(spark, folder, "detections"))
     return first_detection(read_table(spark, folder, "reports"), survivors)
 

@@ -18,29 +18,35 @@ def _vocab(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
 
 
 def evaluate_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and split: accuracy and mean cross-entropy of usable score rows."""
     vocab, n = _vocab(spark, folder)
     return ev.evaluate_classifier(read_table(spark, folder, "predictions"), vocab, n)
 
 
 def predict_top_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most probable breed labels of every usable score row."""
     vocab, n = _vocab(spark, folder)
     return ev.top_k_labels(read_table(spark, folder, "predictions"), vocab, n, k=3)
 
 
 def distillation_loss_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean distillation loss of the student per split (weight 0.75, temperature 12)."""
     vocab, n = _vocab(spark, folder)
     return ev.distillation_loss(read_table(spark, folder, "predictions"), vocab, n, weight=0.75, temperature=12.0)
 
 
 def best_epoch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and metric, the earliest best epoch, ignoring NaN."""
     return ev.best_epoch(read_table(spark, folder, "training_history"))
 
 
 def mean_head_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and epoch, mean training and validation accuracy metrics."""
     return ev.mean_head_accuracy(read_table(spark, folder, "training_history"))
 
 
 def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run group: model, test accuracy and minutes of each phase, at 2 places."""
     return ev.run_summary(read_table(spark, folder, "training_runs"))
 
 

@@ -24,26 +24,32 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def positional_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Contiguous 70/15/15 slices of the feature rows in key order."""
     return sp.positional_split(_features(spark, folder), "image_key", cuts=(70, 85))
 
 
 def assign_shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-equal record shards within each split, with their file names."""
     return sp.assign_shards(_features(spark, folder), "image_key", group="split", size=224)
 
 
 def assign_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive batches of 64 rows within each split."""
     return sp.assign_batches(_features(spark, folder), "image_key", group="split", size=64)
 
 
 def shuffle_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable random order of the rows for each of three epochs."""
     return sp.shuffle_rows(_features(spark, folder), "image_key", seed=SEED, epochs=3)
 
 
 def sample_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """1,000 seeded draws with replacement over all rows."""
     return sp.sample_rows(_features(spark, folder), "image_key", n=1000, seed=SEED)
 
 
 def preview_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first and last ten rows in key order."""
     return sp.preview_rows(_features(spark, folder), "image_key", ["image_key", "label", "split"], n=10)
 
 

@@ -70,14 +70,17 @@ def unmatched_reports_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit embeddings and norms of every valid report."""
     return _searchable(spark, folder).select("report_id", "norm", "embedding")
 
 
 def route_by_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's own side and the side it searches."""
     return rep.route_by_status(read_table(spark, folder, "reports"))
 
 
 def quarantine_bad_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports whose embedding cannot be searched, with one reason each."""
     return rep.quarantine_bad_reports(read_table(spark, folder, "reports"))
 
 

@@ -9,6 +9,7 @@ from snoutline.sources.tables import read_table
 
 
 def changed_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll, remote files missing locally or newer than the local copy."""
     return changed_files(read_table(spark, folder, "sync_listings"))
 
 
