@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from snoutline.operators.matching import above_threshold, attach_contacts, opposite_side_top_k
 from snoutline.operators.positions import ordered_positions
 from snoutline.operators.reports import EMBEDDING_DIM, normalize_embeddings, side_of, split_reports
-from snoutline.session import small_side
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -160,10 +159,10 @@ def process_report_batch(
     """
     prior = store.registry(spark).where(F.col("batch_id") < batch_id)
     # Replays: find which of the batch's ids are registered already. The batch's
-    # distinct ids are the small side when their count allows; the registry's id
-    # column is only scanned, never shuffled whole.
+    # ids are the small side, which the planner sizes from the batch's files and
+    # broadcasts, so the registry's id column is only scanned.
     batch_ids = reports.select("report_id").distinct()
-    seen = prior.select("report_id").join(small_side(batch_ids, batch_ids.count()), "report_id", "left_semi")
+    seen = prior.select("report_id").join(batch_ids, "report_id", "left_semi")
     fresh = reports.join(seen, "report_id", "left_anti")
     good, bad = split_reports(fresh, dim)
 
@@ -177,7 +176,14 @@ def process_report_batch(
 
     registered = store.registry(spark).where(F.col("batch_id") <= batch_id)
     queries = registered.where(F.col("batch_id") == batch_id)
-    pairs = opposite_side_top_k(queries, registered, k=k, arrival=True, block_rows=block_rows)
+    counts = registered.groupBy("side", (F.col("batch_id") == batch_id).alias("current")).count().collect()
+    q_sizes = {r["side"]: int(r["count"]) for r in counts if r["current"]}
+    c_sizes: dict[str, int] = {}
+    for r in counts:
+        c_sizes[r["side"]] = c_sizes.get(r["side"], 0) + int(r["count"])
+    pairs = opposite_side_top_k(
+        queries, registered, k=k, arrival=True, block_rows=block_rows, sizes=(q_sizes, c_sizes)
+    )
     # The neighbour pairs are stored before contacts are attached, so the search runs once.
     pairs_path = f"{store.root}/pairs/batch_id={batch_id}"
     above_threshold(pairs, threshold).write.mode("overwrite").parquet(pairs_path)
