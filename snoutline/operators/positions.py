@@ -16,7 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snoutline.session import shuffle_partitions
+from snoutline.session import shuffle_partitions, work_root
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def ordered_positions(
@@ -39,6 +45,9 @@ def ordered_positions(
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
 
     keys = [*[F.col(g) for g in group_by], *order_cols]
+    # The bucketed rows are read twice (for the per-bucket totals and for the rows
+    # themselves), so they are checkpointed once: both reads then see the same
+    # buckets whatever partitioning the upstream plan ends up with at run time.
     if weight is None:
         # Unweighted: after the range shuffle each bucket is sorted, and a row's rank in
         # its (group, bucket) is its row id minus the first id there; no second shuffle.
@@ -49,12 +58,13 @@ def ordered_positions(
             .withColumn("_row", F.monotonically_increasing_id())
             .withColumn("_w", F.lit(1).cast("long"))
         )
+        ranged = _checkpoint(ranged)
         firsts = ranged.groupBy(*group_by, "_bucket").agg(
             F.sum("_w").alias("_total"), F.min("_row").alias("_first")
         )
         within = F.col("_row") - F.col("_first")
     else:
-        ranged = (
+        ranged = _checkpoint(
             df.repartitionByRange(buckets, *keys)
             .withColumn("_bucket", F.spark_partition_id())
             .withColumn("_w", w.cast("long"))

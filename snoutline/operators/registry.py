@@ -1,7 +1,8 @@
 """The report registry and the search-then-register step of the matching service.
 
 The registry is one append-only Parquet table, partitioned by ``batch_id`` and
-``side``. Each row holds a report's unit embedding, its arrival ordinal within
+``side``. Each row holds a report's embedding as received with its norm (the
+unit vector is formed where it is used), its arrival ordinal within
 its side, the names of its stored images and its contact details, all in one
 keyed row. A batch of new reports is processed as:
 
@@ -26,7 +27,8 @@ from pyspark.sql import types as T
 
 from snoutline.operators.matching import above_threshold, attach_contacts, opposite_side_top_k
 from snoutline.operators.positions import ordered_positions
-from snoutline.operators.reports import EMBEDDING_DIM, normalize_embeddings, side_of, split_reports
+from snoutline.functions.columns import l2_norm, scale_to_unit
+from snoutline.operators.reports import EMBEDDING_DIM, side_of, split_reports
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -39,7 +41,8 @@ REGISTRY_SCHEMA = T.StructType(
         T.StructField("email", T.StringType()),
         T.StructField("phone", T.StringType()),
         T.StructField("image_path", T.StringType()),
-        T.StructField("embedding", T.ArrayType(T.DoubleType())),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+        T.StructField("norm", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("side", T.StringType()),
     ]
@@ -117,10 +120,17 @@ class ReportStore:
         return read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
 
+def unit_registry(registry: DataFrame) -> DataFrame:
+    """The registry with ``embedding`` replaced by the unit vector (double); zero stays zero."""
+    return registry.withColumn("embedding", scale_to_unit("embedding"))
+
+
 def registry_rows(new: DataFrame, prior: DataFrame, batch_id: int) -> DataFrame:
     """Registry rows for new searchable reports: ordinals continue each side's count."""
     next_ordinal = prior.groupBy("side").agg((F.max("ordinal") + 1).alias("_start"))
-    positioned = ordered_positions(new, order_by=["seq", "report_id"], group_by=["side"], out="_pos")
+    # Positions are computed on the keys alone and joined back, so only keys are checkpointed.
+    keys = ordered_positions(new.select("report_id", "seq", "side"), order_by=["seq", "report_id"], group_by=["side"], out="_pos")
+    positioned = new.join(keys.select("report_id", "_pos"), "report_id")
     ordinal = (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_pos")).cast("long")
     stem = F.concat(F.col("side"), F.lit("_"), F.col("ordinal").cast("string"))
     return (
@@ -137,6 +147,7 @@ def registry_rows(new: DataFrame, prior: DataFrame, batch_id: int) -> DataFrame:
             "phone",
             "image_path",
             "embedding",
+            "norm",
             F.lit(batch_id).cast("long").alias("batch_id"),
             "side",
         )
@@ -171,7 +182,9 @@ def process_report_batch(
         store.quarantine_path,
         ["batch_id"],
     )
-    new = normalize_embeddings(good).withColumn("side", side_of("status"))
+    # The registry keeps each embedding as received plus its norm; unit vectors are
+    # formed inside the search tasks, so storage and shuffles carry float32 values.
+    new = good.withColumn("norm", l2_norm("embedding")).withColumn("side", side_of("status"))
     _overwrite_partitions(registry_rows(new, prior, batch_id), store.registry_path, ["batch_id", "side"])
 
     registered = store.registry(spark).where(F.col("batch_id") <= batch_id)
@@ -182,7 +195,7 @@ def process_report_batch(
     for r in counts:
         c_sizes[r["side"]] = c_sizes.get(r["side"], 0) + int(r["count"])
     pairs = opposite_side_top_k(
-        queries, registered, k=k, arrival=True, block_rows=block_rows, sizes=(q_sizes, c_sizes)
+        queries, registered, k=k, arrival=True, block_rows=block_rows, sizes=(q_sizes, c_sizes), norm="norm"
     )
     # The neighbour pairs are stored before contacts are attached, so the search runs once.
     pairs_path = f"{store.root}/pairs/batch_id={batch_id}"

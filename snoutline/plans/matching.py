@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snoutline.functions.columns import l2_norm
 from snoutline.operators import reports as rep
 from snoutline.operators.matching import approx_match_reports, enrich_matches, opposite_side_top_k, unmatched_reports
-from snoutline.operators.registry import ReportStore, process_report_batch
+from snoutline.operators.registry import ReportStore, process_report_batch, unit_registry
 from snoutline.session import new_work_dir
 from snoutline.sources.tables import read_table
 
@@ -40,16 +41,17 @@ def match_reports_job(spark: SparkSession, folder: str) -> DataFrame:
 def register_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The registry built from the reports table: side, ordinal, image names, unit embedding."""
     store = run_matching_batch(spark, folder)
-    return store.registry(spark).select(
+    return unit_registry(store.registry(spark)).select(
         "report_id", "seq", "side", "ordinal", "original_path", "bounded_path", "name", "email", "phone", "embedding"
     )
 
 
 def knn_cosine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact cosine top 5 from every valid lost report to all valid found reports."""
-    valid = _searchable(spark, folder)
+    good, _ = rep.split_reports(read_table(spark, folder, "reports"))
+    valid = good.withColumn("norm", l2_norm("embedding")).withColumn("side", rep.side_of("status"))
     lost = valid.where(F.col("side") == rep.LOST)
-    pairs = opposite_side_top_k(lost, valid, k=K, arrival=False)
+    pairs = opposite_side_top_k(lost, valid, k=K, arrival=False, norm="norm")
     return pairs.select("query_report_id", "rank", "match_report_id", "similarity")
 
 

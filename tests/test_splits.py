@@ -98,3 +98,26 @@ def test_positional_split_rounds_half_to_even():
     assert sp.round_half_even_ratio(5, 70, 100) == 4
     assert sp.round_half_even_ratio(15, 70, 100) == 10
     assert sp.round_half_even_ratio(150, 85, 100) == 128
+
+
+def test_positions_hold_when_the_upstream_plan_repartitions_differently(spark):
+    """Positions stay exact when the rows carry a large payload and the upstream
+    shuffle is coalesced differently for the rows and for their keys."""
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 * 1024))
+    try:
+        rows = spark.range(3000).select(
+            F.col("id"),
+            F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("g"),
+            F.expr("repeat('x', 20000)").alias("payload"),
+        )
+        upstream = rows.unionByName(rows).dropDuplicates(["id"])
+        got = ordered_positions(upstream, order_by=["id"], group_by=["g"], num_buckets=8).select("id", "g", "position")
+        result = sorted((r["g"], r["id"], r["position"]) for r in got.collect())
+        expected = []
+        for g in ("a", "b"):
+            ids = [i for i in range(3000) if (i % 3 == 0) == (g == "a")]
+            expected += [(g, i, p) for p, i in enumerate(ids)]
+        assert result == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
