@@ -97,3 +97,21 @@ def test_approximate_matching_recall_and_exact_scores(spark, tables, two_phase):
     for r in approx:
         per_query[r["query_report_id"]] = per_query.get(r["query_report_id"], 0) + 1
     assert max(per_query.values(), default=0) <= 5
+
+
+def test_standard_fetcher_reads_file_urls(spark):
+    source = tempfile.mkdtemp(prefix="photo-source-")
+    for name in ("a.png", "b.png"):
+        with open(os.path.join(source, name), "wb") as f:
+            f.write(encode_png(pattern(1, 3, 3, 3), 2))
+    catalog = spark.createDataFrame(
+        [(1, f"file://{source}/a.png", "1_1.png"), (1, f"file://{source}/b.png", "1_2.png"),
+         (2, f"file://{source}/missing.png", "2_1.png")],
+        "internal_id long, url string, image_file string",
+    )
+    root = tempfile.mkdtemp(prefix="photo-download-")
+    log = {r["image_file"]: r for r in photos.download_photos(catalog, photos.http_fetcher(timeout=5), root).collect()}
+    assert log["1_1.png"]["error"] is None and log["1_2.png"]["bytes"] > 0
+    assert log["2_1.png"]["error"]
+    with open(os.path.join(root, "images", "1_1.png"), "rb") as f:
+        assert f.read() == encode_png(pattern(1, 3, 3, 3), 2)
