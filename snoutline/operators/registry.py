@@ -162,7 +162,7 @@ def process_report_batch(
     k: int = 5,
     threshold: float = 0.7,
     dim: int = EMBEDDING_DIM,
-    block_rows: int = 8192,
+    block_rows: int = 32768,
 ) -> dict[str, int]:
     """Search, then register, one batch of raw report rows. Safe to re-run for the same batch.
 
