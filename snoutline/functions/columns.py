@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,15 @@ def round_places(x: str | Column, places: int) -> Column:
     x = col(x).cast("double")
     text = F.regexp_replace(F.format_number(x, places), ",", "")
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(finite, text.cast("double")).otherwise(x)
+    # format_number rounds values below one unit of the last place down when they lie
+    # just above half a unit (0.0005 to 3 places gives 0.000); decide those exactly.
+    unit = float(f"1e-{places}")
+    half = Decimal(5) * Decimal(10) ** -(places + 1)
+    nearest = float(half)
+    above_half = F.abs(x) > F.lit(nearest) if Decimal(nearest) <= half else F.abs(x) >= F.lit(nearest)
+    below_unit = (F.abs(x) < F.lit(unit)) & above_half
+    rounded = F.when(below_unit, F.signum(x) * F.lit(unit)).otherwise(text.cast("double"))
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(finite, rounded).otherwise(x)
 
 
 def replace_text(x: str | Column, old: str, new: str) -> Column:

@@ -7,6 +7,7 @@ import math
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from snoutline.functions.columns import log_softmax, round_places, softmax
 from snoutline.operators.positions import ordered_positions
@@ -22,6 +23,14 @@ def test_round_places_matches_python_round(spark, values, places):
     assert got == [round(v, places) for v in values]
 
 
+def test_round_places_below_one_unit(spark):
+    cases = [(v, p) for p in range(0, 7) for v in ((0.5) / 10**p, -(0.5) / 10**p, 0.7 / 10**p, 0.3 / 10**p, 1.5 / 10**p)]
+    df = spark.createDataFrame([(float(v), p) for v, p in cases], "x double, p int")
+    for p in range(0, 7):
+        rows = df.where(F.col("p") == p).select("x", round_places("x", p).alias("r")).collect()
+        assert [r["r"] for r in rows] == [round(r["x"], p) for r in rows]
+
+
 @settings(max_examples=5, deadline=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 10**6)), min_size=1, max_size=80, unique_by=lambda t: t[1]),
