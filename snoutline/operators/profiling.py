@@ -58,11 +58,16 @@ def dimension_histogram(decoded: DataFrame, bins: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    width = (F.col("hi") - F.col("lo")).cast("double") / F.lit(float(bins))
+    span = (F.col("hi") - F.col("lo")).cast("double")
+
+    def edge(b):
+        # lo + b (hi - lo) / bins, the product formed first so whole edges are exact.
+        return F.col("lo").cast("double") + (b.cast("double") * span) / F.lit(float(bins))
+
     return grid.join(counts, ["dimension", "bin"], "left").select(
         "dimension",
         "bin",
-        (F.col("lo") + F.col("bin") * width).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+        edge(F.col("bin")).alias("lower"),
+        edge(F.col("bin") + 1).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )

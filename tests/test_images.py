@@ -164,6 +164,8 @@ def test_dimension_profiles(spark, decoded):
         b = min(19, (20 * (v - lo)) // (hi - lo))
         assert hist[b]["n"] >= 1
     assert hist[19]["upper"] == pytest.approx(hi)
+    for r in hist:
+        assert r["lower"] == lo + r["bin"] * (hi - lo) / 20 and r["upper"] == lo + (r["bin"] + 1) * (hi - lo) / 20
 
 
 def test_resize_keeps_constant_images_constant(spark):
