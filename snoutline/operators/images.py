@@ -288,7 +288,7 @@ def letterbox_images(decoded: DataFrame, size: int = 224, kernel: str = "bilinea
 
 # Scaling and layout --------------------------------------------------------------------------------------
 
-SCALES = {"unit": (1.0 / 255.0, 0.0), "signed": (1.0 / 127.5, -1.0)}
+SCALES = {"unit": (255.0, 0.0), "signed": (127.5, -1.0)}
 
 
 def _float_lists(flat: list[np.ndarray]) -> pa.Array:
@@ -302,18 +302,14 @@ def scale_pixels(decoded: DataFrame, mode: str = "unit") -> DataFrame:
     """``canonical_name, height, width, pixels``: each byte as ``x / 255`` (unit) or ``x / 127.5 - 1`` (signed)."""
     if mode not in SCALES:
         raise ValueError(f"mode must be one of {sorted(SCALES)}")
-    mult, offset = SCALES[mode]
+    divisor, offset = SCALES[mode]
 
     def run(batches):
         for batch in batches:
             names = batch.column("canonical_name")
             data = batch.column("data").to_pylist()
-            flat = [
-                (np.frombuffer(d, dtype=np.uint8).astype(np.float32) / np.float32(1.0 / mult) + np.float32(offset))
-                if mode == "signed"
-                else np.frombuffer(d, dtype=np.uint8).astype(np.float32) / np.float32(255.0)
-                for d in data
-            ]
+            # Computed in double and rounded once to float32.
+            flat = [(np.frombuffer(d, dtype=np.uint8) / divisor + offset).astype(np.float32) for d in data]
             yield pa.RecordBatch.from_arrays(
                 [names, batch.column("height"), batch.column("width"), _float_lists(flat)],
                 names=["canonical_name", "height", "width", "pixels"],
@@ -337,8 +333,8 @@ def to_chw_tensors(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
         for batch in batches:
             rows = batch.to_pylist()
             flat = [
-                np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3).transpose(2, 0, 1).reshape(-1).astype(np.float32)
-                / np.float32(255.0)
+                (np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3).transpose(2, 0, 1).reshape(-1) / 255.0)
+                .astype(np.float32)
                 for r in rows
             ]
             shapes = pa.array([[3, r["height"], r["width"]] for r in rows], type=pa.list_(pa.int32()))

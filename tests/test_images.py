@@ -134,13 +134,13 @@ def test_scale_chw_and_pooling(spark, decoded):
     name, color, h, w = CASES[0]
     rgb = expected_rgb(pattern(0, h, w, 3), color)
     unit = {r["canonical_name"]: r for r in img.scale_pixels(df, "unit").collect()}[name]
-    assert np.allclose(unit["pixels"], rgb.reshape(-1) / 255.0, atol=1e-7)
+    assert np.array_equal(np.asarray(unit["pixels"], dtype=np.float32), (rgb.reshape(-1) / 255.0).astype(np.float32))
     signed = {r["canonical_name"]: r for r in img.scale_pixels(df, "signed").collect()}[name]
-    assert np.allclose(signed["pixels"], rgb.reshape(-1) / 127.5 - 1.0, atol=1e-6)
+    assert np.array_equal(np.asarray(signed["pixels"], dtype=np.float32), (rgb.reshape(-1) / 127.5 - 1.0).astype(np.float32))
     good, bad = img.to_chw_tensors(df)
     chw = {r["canonical_name"]: r for r in good.collect()}[name]
     assert chw["shape"] == [3, h, w]
-    assert np.allclose(chw["tensor"], rgb.transpose(2, 0, 1).reshape(-1) / 255.0, atol=1e-7)
+    assert np.array_equal(np.asarray(chw["tensor"], dtype=np.float32), (rgb.transpose(2, 0, 1).reshape(-1) / 255.0).astype(np.float32))
     assert bad.count() == 0
     pooled = {r["canonical_name"]: r for r in img.pool_features(df).collect()}[name]
     assert np.allclose(pooled["features"], rgb.reshape(-1, 3).mean(axis=0) / 255.0)
