@@ -250,9 +250,8 @@ def resample(img: np.ndarray, out_h: int, out_w: int, kernel: str = "lanczos") -
     h, w, _ = img.shape
     rows = _filter_weights(h, out_h, kernel)
     cols = _filter_weights(w, out_w, kernel)
-    x = img.astype(np.float64)
-    x = np.einsum("oh,hwc->owc", rows, x)
-    x = np.einsum("pw,owc->opc", cols, x)
+    x = np.tensordot(rows, img.astype(np.float64), axes=(1, 0))
+    x = np.tensordot(x, cols, axes=(1, 1)).transpose(0, 2, 1)
     return np.clip(np.rint(x), 0, 255).astype(np.uint8)
 
 
