@@ -53,4 +53,5 @@ def test_softmax_matches_numpy(spark, logits, temperature):
     want = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
     assert np.allclose(row["p"], want, rtol=1e-9, atol=1e-300)
     assert math.isclose(sum(row["p"]), 1.0, rel_tol=1e-9)
-    assert np.allclose(row["lp"], np.log(want), rtol=1e-9, atol=1e-9) or not np.all(want > 0)
+    shifted = z - z.max()
+    assert np.allclose(row["lp"], shifted - np.log(np.exp(shifted).sum()), rtol=1e-9, atol=1e-9)
