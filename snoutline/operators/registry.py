@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,7 +166,8 @@ def process_report_batch(
 ) -> dict[str, int]:
     """Search, then register, one batch of raw report rows. Safe to re-run for the same batch.
 
-    Returns the quarantine counts observed while processing the batch.
+    Returns the quarantine counts per reason, observed while the batch's
+    quarantine partition was written.
     """
     prior = store.registry(spark).where(F.col("batch_id") < batch_id)
     # Replays: find which of the batch's ids are registered already. The batch's
@@ -175,7 +176,8 @@ def process_report_batch(
     batch_ids = reports.select("report_id").distinct()
     seen = prior.select("report_id").join(batch_ids, "report_id", "left_semi")
     fresh = reports.join(seen, "report_id", "left_anti")
-    good, bad = split_reports(fresh, dim)
+    observed = Observation()
+    good, bad = split_reports(fresh, dim, observation=observed)
 
     _overwrite_partitions(
         bad.select("report_id", "reason", F.lit(batch_id).cast("long").alias("batch_id")),
@@ -205,5 +207,5 @@ def process_report_batch(
     _overwrite_partitions(
         matches.withColumn("batch_id", F.lit(batch_id).cast("long")), store.matches_path, ["batch_id"]
     )
-    counts = store.quarantine(spark).where(F.col("batch_id") == batch_id).groupBy("reason").count().collect()
-    return {row["reason"]: row["count"] for row in counts}
+    metrics = observed.get
+    return {reason: int(metrics[reason]) for reason in ("null_embedding", "wrong_dimension", "non_finite")}

@@ -8,7 +8,7 @@ be searched: not null, of the expected dimension and all finite.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snoutline.functions.columns import all_finite, l2_norm, scale_to_unit
@@ -49,15 +49,18 @@ def embedding_problem(embedding: str | Column, dim: int = EMBEDDING_DIM) -> Colu
     )
 
 
-def split_reports(reports: DataFrame, dim: int = EMBEDDING_DIM) -> tuple[DataFrame, DataFrame]:
+def split_reports(
+    reports: DataFrame, dim: int = EMBEDDING_DIM, observation: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Distinct reports split into (searchable, quarantined with ``reason``).
 
-    The quarantine counts are attached as an observed metric named
-    ``report_quarantine``, so a job can read them after its first action.
+    The quarantine counts per reason are attached as an observed metric (to
+    ``observation`` when given, else under the name ``report_quarantine``), so a
+    job reads them from its first action without another pass.
     """
     flagged = distinct_reports(reports).withColumn("reason", embedding_problem("embedding", dim))
     flagged = flagged.observe(
-        "report_quarantine",
+        observation if observation is not None else "report_quarantine",
         F.count(F.when(F.col("reason") == "null_embedding", 1)).alias("null_embedding"),
         F.count(F.when(F.col("reason") == "wrong_dimension", 1)).alias("wrong_dimension"),
         F.count(F.when(F.col("reason") == "non_finite", 1)).alias("non_finite"),
