@@ -56,3 +56,22 @@ def test_label_modes_and_canonical_names(spark):
     parsed = df.where(F.col("path").startswith("x/")).select(*parse_canonical_name("path")).first()
     assert (parsed["label"], parsed["source"], parsed["stem"]) == ("beagle", "sd", "beagle-sd-42")
     assert np.array_equal(pattern(0, 1, 1, 3).reshape(-1), [0, 11, 22])
+
+
+def test_json_sidecars_keep_stems_and_flag_unparsable_files(spark):
+    from pyspark.sql import types as T
+
+    from snoutline.sources.files import read_json_files
+
+    folder = tempfile.mkdtemp(prefix="sidecars-")
+    with open(os.path.join(folder, "7_1.json"), "w") as f:
+        f.write('{\n  "internal_id": 7,\n  "name": "Rex",\n  "weight_pounds": null\n}\n')
+    # Made-up broken sidecar: truncated JSON.
+    with open(os.path.join(folder, "8_1.json"), "w") as f:
+        f.write('{"internal_id": 8, "name": ')
+    schema = T.StructType([T.StructField("internal_id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("weight_pounds", T.DoubleType())])
+    rows = {r["stem"]: r for r in read_json_files(spark, folder, schema).collect()}
+    assert rows["7_1"]["internal_id"] == 7 and rows["7_1"]["weight_pounds"] is None
+    assert rows["7_1"]["_corrupt_record"] is None
+    assert rows["8_1"]["_corrupt_record"] is not None
