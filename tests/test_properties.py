@@ -55,3 +55,17 @@ def test_softmax_matches_numpy(spark, logits, temperature):
     assert math.isclose(sum(row["p"]), 1.0, rel_tol=1e-9)
     shifted = z - z.max()
     assert np.allclose(row["lp"], shifted - np.log(np.exp(shifted).sum()), rtol=1e-9, atol=1e-9)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.dictionaries(st.text(min_size=1, max_size=5), st.integers(min_value=1, max_value=10_000), min_size=1, max_size=30))
+def test_stratified_quotas_add_up(counts):
+    from snoutline.operators.splits import stratified_quotas
+
+    quotas = stratified_quotas(sorted(counts.items()), 0.3)
+    n = sum(counts.values())
+    held = math.ceil(3 * n / 10)
+    assert sum(h for h, _ in quotas.values()) == held
+    assert sum(t for _, t in quotas.values()) == math.ceil(held / 2)
+    for label, (h, t) in quotas.items():
+        assert 0 <= t <= h <= counts[label]
