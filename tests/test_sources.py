@@ -75,3 +75,16 @@ def test_json_sidecars_keep_stems_and_flag_unparsable_files(spark):
     assert rows["7_1"]["internal_id"] == 7 and rows["7_1"]["weight_pounds"] is None
     assert rows["7_1"]["_corrupt_record"] is None
     assert rows["8_1"]["_corrupt_record"] is not None
+
+
+def test_split_manifests_round_trip(spark):
+    from snoutline.sources.manifests import read_manifest, write_split_manifests
+
+    # Made-up manifest rows: a label with a comma and quotes, a null label, a repeated row.
+    rows = [("a.jpg", 'shih, "tzu"', "train"), ("b.jpg", None, "test"), ("a.jpg", 'shih, "tzu"', "train"), ("c.jpg", "pug dog", "validation")]
+    df = spark.createDataFrame(rows, "filename string, label string, split string")
+    root = tempfile.mkdtemp(prefix="manifests-")
+    back = write_split_manifests(df, root)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    train = read_manifest(spark, os.path.join(root, "by_split", "split=train"))
+    assert train.columns == ["filename", "label"] and train.count() == 2
