@@ -28,3 +28,14 @@ def test_canonical_names_and_collisions(spark):
         "ts/Low-Annotations/9-n003-Pug/n100.jpg.xml": ("ts", "annotation", "pug-ts-n100.json"),
     }
     assert sorted(r["path"] for r in collisions.collect()) == ["sd/Images/n009-Toy-Pug/n009_5.jpg", "sd/Images/n010-pug/n010_5.jpg"]
+
+
+def test_skip_existing_rerun_after_commit_is_empty(spark):
+    from snoutline.operators.pooling import skip_existing
+
+    todo = spark.createDataFrame([(f"x-sd-{i}.jpg", f"p{i}") for i in range(10)], "canonical_name string, path string")
+    done = spark.createDataFrame([(f"x-sd-{i}.jpg",) for i in range(0, 10, 3)], "canonical_name string")
+    first = skip_existing(todo, done)
+    assert sorted(r["canonical_name"] for r in first.collect()) == sorted(f"x-sd-{i}.jpg" for i in range(10) if i % 3)
+    committed = done.unionByName(first.select("canonical_name"))
+    assert skip_existing(todo, committed).count() == 0
