@@ -121,3 +121,12 @@ def test_positions_hold_when_the_upstream_plan_repartitions_differently(spark):
         assert result == sorted(expected)
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+
+
+def test_empty_and_tiny_inputs(spark):
+    empty = spark.createDataFrame([], "key string, split string")
+    assert sp.assign_shards(empty, "key").count() == 0
+    assert sp.assign_batches(empty, "key").count() == 0
+    tiny = spark.createDataFrame([("k2", "a", "train"), ("k1", "b", "test")], "image_key string, label string, split string")
+    rows = sorted((r["which_end"], r["position"], r["image_key"]) for r in sp.preview_rows(tiny, "image_key", ["image_key"], n=10).collect())
+    assert rows == [("head", 0, "k1"), ("head", 1, "k2"), ("tail", 0, "k1"), ("tail", 1, "k2")]
