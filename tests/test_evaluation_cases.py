@@ -54,3 +54,15 @@ def test_best_epoch_and_run_summary(spark):
     summary = {r["run_group"]: tuple(r)[1:] for r in run_summary(runs).collect()}
     assert summary["run-1"] == ("m1", round(0.825, 2), round(5.945, 2), round(19.385, 2))
     assert summary["run-2"] == ("m2", round(0.675, 2), round(7.655, 2), None)
+
+
+def test_label_encoding_round_trip(spark, vocab):
+    from snoutline.operators.labels import decode_labels, encode_labels
+
+    rows = spark.createDataFrame([("i1", "b"), ("i2", "zz"), ("i3", None), ("i4", "c")], "image_key string, label string")
+    encoded, rejected = encode_labels(rows, vocab, 3)
+    got = {r["image_key"]: (r["label_index"], list(r["one_hot"])) for r in encoded.collect()}
+    assert got == {"i1": (1, [0.0, 1.0, 0.0]), "i4": (2, [0.0, 0.0, 1.0])}
+    assert {r["image_key"]: r["reason"] for r in rejected.collect()} == {"i2": "unknown_label", "i3": "null_label"}
+    back = decode_labels(encoded.select("image_key", "label_index"), vocab)
+    assert {r["image_key"]: r["label"] for r in back.collect()} == {"i1": "b", "i4": "c"}
