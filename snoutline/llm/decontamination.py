@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snoutline.llm.common import bloom_bits, in_bloom, read, same, settle
-from snoutline.llm.words import Words, mix, ngram_hashes, spans_within, word_hashes
+from snoutline.llm.words import Words, mix, ngram_hashes, slices, spans_within, word_hashes
 from snoutline.session import ship_package
 
 #: Words compared: ASCII letters (folded), digits and everything beyond ASCII.
@@ -99,7 +99,7 @@ def _scanned(df: DataFrame, **options) -> DataFrame:
 
     @F.arrow_udf(_SCAN)
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return scan(texts)
+        return pa.concat_arrays([scan(part) for part in slices(texts)]) if len(texts) else scan(texts)
 
     return df.withColumn("scan", fingerprints("text"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snoutline.llm.common import bloom_bits, in_bloom, read, settle
-from snoutline.llm.words import mix, ngram_hashes, word_hashes
+from snoutline.llm.words import mix, ngram_hashes, slices, word_hashes
 from snoutline.operators.components import connected_components
 from snoutline.session import ship_package
 
@@ -57,15 +57,10 @@ def shingles(texts: pa.Array, n: int = WORDS) -> list[np.ndarray]:
 _KEYS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _slices(texts: pa.Array, rows: int = 256):
-    for at in range(0, len(texts), rows):
-        yield texts.slice(at, rows)
-
-
 def _sign(texts: pa.Array) -> pa.Array:
     """Size, a digest and the minimum hashes (32 bits each) of each text's set."""
     sizes, digests, signs = [], [], []
-    for part in _slices(texts):
+    for part in slices(texts):
         sets = shingles(part)
         size = np.array([len(s) for s in sets])
         flat = np.concatenate([np.zeros(0, np.uint64), *sets])
@@ -260,7 +255,7 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
 
     @F.arrow_udf("binary")
     def elements(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for part in _slices(texts) for s in shingles(part)], pa.binary())
+        return pa.array([s.tobytes() for part in slices(texts) for s in shingles(part)], pa.binary())
 
     again = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("rank"), key, "text").where(passes("text_key"))
     full = again.join(wanted.select("rank", "text_key", "set_id"), ["rank", "text_key"]).dropDuplicates(["set_id"])

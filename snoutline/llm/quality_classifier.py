@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snoutline.llm.common import read, settle
-from snoutline.llm.words import find_words, hash_spans, mix, text_bytes
+from snoutline.llm.words import find_words, hash_spans, mix, slices, text_bytes
 from snoutline.session import ship_package
 
 #: Most documents the linear model is fitted on; those that annotators have seen come first.
@@ -58,16 +58,6 @@ _LETTER = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>=~^_{}[]\\", np.uint8))
 
 
-def _pieces(texts: pa.Array, size: int = 1 << 21):
-    """Slices of ``texts`` of about ``size`` bytes; a longer text is a slice of its own."""
-    _, bounds = text_bytes(texts)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
-        yield texts.slice(at, end - at)
-        at = end
-
-
 def _tokens(texts: pa.Array) -> Tokens:
     data, bounds = text_bytes(texts)
     starts, ends = find_words(data, bounds, _LETTER)
@@ -197,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
 
     @F.arrow_udf("array<tinyint>")
     def vote(texts: pa.Array) -> pa.Array:
-        found = np.concatenate([np.zeros((0, len(_HEURISTICS)), np.int8), *(_votes(x) for x in _pieces(texts))])
+        found = np.concatenate([np.zeros((0, len(_HEURISTICS)), np.int8), *(_votes(x) for x in slices(texts))])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel()))
 
     votes = docs.select("doc_id", vote("text").alias("votes"))
@@ -222,7 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        found = [_features(x) for x in _pieces(texts)]
+        found = [_features(x) for x in slices(texts)]
         sizes = np.concatenate([[0], *(np.diff(first) for _, first in found)])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *(s for s, _ in found)])))
 
@@ -241,11 +231,12 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
 
 def classify(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` with ``junk_score``, ``toxic_score`` (0 to 1) and ``accepted``; null and wordless texts are not accepted."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("struct<junk: double, toxic: double, words: boolean>")
     def score(texts: pa.Array) -> pa.Array:
-        found = [(_score(*_features(x), shared.value), np.diff(_tokens(x).first) > 0) for x in _pieces(texts)]
+        found = [(_score(*_features(x), shared.value), np.diff(_tokens(x).first) > 0) for x in slices(texts)]
         scores = np.concatenate([np.zeros((0, 2)), *(s for s, _ in found)])
         words = np.concatenate([np.zeros(0, bool), *(w for _, w in found)])
         return pa.StructArray.from_arrays([pa.array(scores[:, 0]), pa.array(scores[:, 1]), pa.array(words)], ["junk", "toxic", "words"])

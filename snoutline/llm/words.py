@@ -7,6 +7,7 @@ code runs per word or per character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -62,6 +63,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``size`` bytes, which bound a task's memory; a longer text is a slice of its own."""
+    _, bounds = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+        yield texts.slice(at, end - at)
+        at = end
+
+
 def find_words(codes: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of codes with ``letters[code]``; a run never crosses a bound."""
     inside = np.zeros(len(codes) + 2, bool)
