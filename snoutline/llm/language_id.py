@@ -74,7 +74,7 @@ def _grams(flat: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.
 
 def _log_frequency(keys: np.ndarray, language: np.ndarray, counts: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
     known, index = np.unique(keys, return_inverse=True)
-    table = np.bincount(index * languages + language, counts, len(known) * languages).reshape(-1, languages)
+    table = np.bincount(index * languages + language, counts, len(known) * languages).reshape(len(known), languages)
     total = table.sum(0) if len(known) else np.zeros(languages)
     return known, np.log((table + 0.1) / (total + 0.1 * max(1, len(known)))).astype(np.float32)
 

@@ -19,7 +19,7 @@ from snoutline.session import ship_package
 
 #: Known licence sentences, as patterns over normalised text.
 SENTENCES = {
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software .* to deal in the software without restriction .*",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.* to deal in the software without restriction .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": r"(the|this) software is provided as is without warranty of any kind express or implied .*",
     "mit-liability": r"in no event shall the authors or copyright holders be liable for any claim .*",

@@ -25,7 +25,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Most texts with a rule's span that the model is fitted on.
 TRAIN_TEXTS = 400
 #: Longest span of the model, in tokens.
-LONGEST = 16
+LONGEST = 24
 
 _DIGITS = re.compile(r"[0-9]+")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -104,19 +104,15 @@ def _features(text: str, start: int, end: int, kind: str) -> list[str]:
     groups = [len(g) for g in _DIGITS.findall(part)]
     before = re.search(r"([^\W\d_]+)\W*$", text[max(0, start - 16) : start])
     next_to_word = (start > 0 and text[start - 1].isalnum()) or (end < len(text) and text[end].isalnum())
-    names = [
-        "any",
-        f"digits={min(20, sum(groups))}",
-        f"groups={'-'.join(map(str, groups[:6])) if kind != 'email' else ''}",
-        f"marks={''.join(sorted(set(re.sub(r'[^\W_]', '', part))))[:8]}",
-        f"cue={bool(before) and before[1].lower() in _CUES}",
-        f"cut={next_to_word}",
-    ]
+    marks = "".join(sorted(set(re.sub(r"[^\W_]", "", part))))[:8]
+    names = ["any", f"marks={marks}", f"cut={next_to_word}"]
+    if kind == "email":
+        host = re.split(r"@|[\[(]at[\])]", part)[-1]
+        names += [f"blanks={min(5, part.count(' '))}", f"dot={bool(re.search(r'[\[(]dot[\])]|[.]', host))}"]
+    else:
+        names += [f"digits={min(20, sum(groups))}", f"groups={'-'.join(map(str, groups[:6]))}", f"cue={bool(before) and before[1].lower() in _CUES}"]
     if kind == "card":
         names.append(f"check={luhn(_digits(part))}")
-    if kind == "email":
-        names.append(f"blanks={min(5, part.count(' '))}")
-        names.append(f"dot={bool(re.search(r'[\[(]dot[\])]|[.]', part))}")
     return [f"{kind}:{n}" for n in names]
 
 
@@ -196,7 +192,7 @@ def _rewrite(kind: str, value: str) -> list[str]:
     """Other ways in which people write a value that the rules find."""
     if kind == "email":
         name, host = value.split("@", 1)
-        return [f"{name}{a}{host.replace('.', d)}" for a, d in ((" [at] ", "."), ("[at]", "[dot]"), (" (at) ", " (dot) "), (" @ ", "."))]
+        return [f"{name}{a}{host.replace('.', d)}" for a, d in ((" [at] ", "."), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "))]
     if kind == "phone":
         local = re.sub(r"^\+[0-9]+[ .-]*", "", value)
         digits = _digits(local)[-10:]

@@ -22,7 +22,7 @@ from snoutline.llm.words import find_words, hash_spans, mix, slices, text_bytes
 from snoutline.session import ship_package
 
 #: Most documents the linear model is fitted on; those that annotators have seen come first.
-TRAIN_DOCS = 12_000
+TRAIN_DOCS = 8_000
 BITS = 20
 #: Lengths in bytes of the word beginnings that are features, besides the whole word.
 BEGINNINGS = (3, 4, 5, 6)
@@ -139,27 +139,31 @@ def posterior(patterns: np.ndarray, share: float, fires: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(-np.clip(odds.sum(1) + np.log(share / (1 - share)), -50, 50)))
 
 
-def fit_linear(slots: np.ndarray, first: np.ndarray, label: np.ndarray, steps: int = 3000, decay: float = 0.01) -> np.ndarray:
+def fit_linear(docs: list[np.ndarray], label: np.ndarray, steps: int = 3000, decay: float = 0.01) -> np.ndarray:
     """Weights (the last one is the constant) of a logistic model over features that are there or not.
 
-    Only features that bad documents have clearly more often than good ones (four standard errors) take part.
+    ``docs`` has the features of each document. Only those that bad documents have clearly more often than good ones (four
+    standard errors) take part. Documents are counted a block at a time, to keep the memory small.
     """
     full = np.zeros((1 << BITS) + 1, np.float32)
     full[-1] = -4.0
-    if not len(slots):
+    if not len(docs):
         return full
-    rows = np.repeat(np.arange(len(label)), np.diff(first))
     bad, good = label.sum(), (1 - label).sum()
-    with_bad = np.bincount(slots, label[rows], 1 << BITS)
-    everywhere = np.bincount(slots, minlength=1 << BITS)
+    with_bad, everywhere = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for at in range(0, len(docs), 1000):
+        part = docs[at : at + 1000]
+        slots = np.concatenate(part)
+        with_bad += np.bincount(slots, np.repeat(label[at : at + 1000], [len(d) for d in part]), 1 << BITS)
+        everywhere += np.bincount(slots, minlength=1 << BITS)
     share = everywhere / len(label)
     error = np.sqrt(share * (1 - share) * (1 / (bad + 1) + 1 / (good + 1))) + 1e-9
     more = (with_bad / (bad + 1) - (everywhere - with_bad) / (good + 1)) / error
     used = np.flatnonzero((more > 4) & (with_bad >= 2))
     number = np.full(1 << BITS, -1)
     number[used] = np.arange(len(used))
-    index = number[slots]
-    rows, index = rows[index >= 0], index[index >= 0]
+    known = [found[found >= 0] for found in (number[d] for d in docs)]
+    rows, index = np.repeat(np.arange(len(docs)), [len(k) for k in known]), np.concatenate(known)
     weight, squares = np.append(np.zeros(len(used)), -2.0), np.full(len(used) + 1, 1e-8)
     for _ in range(steps):
         score = np.bincount(rows, weight[index], len(label)) + weight[-1]
@@ -222,10 +226,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
     for aspect, columns in ASPECTS.items():
         own = rows[list(columns)].to_numpy()
         voted = (own >= 0).any(1) if len(own) else np.zeros(0, bool)
-        slots = rows["slots"][voted].tolist()
-        first = np.cumsum([0, *map(len, slots)])
-        slots = np.concatenate([np.zeros(0, np.int32), *slots])
-        weights.append(fit_linear(slots, first, posterior(own[voted], *models[aspect])))
+        weights.append(fit_linear(rows["slots"][voted].tolist(), posterior(own[voted], *models[aspect])))
     return np.stack(weights)
 
 

@@ -101,14 +101,13 @@ def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, cost: np.ndar
 
 def place(docs: DataFrame, old_shard: str, shards: int = SHARDS) -> DataFrame:
     """The rows of ``docs`` with the ``shard`` and ``slot`` they belong to; columns of these names are replaced."""
-    plan = reshard(docs, old_shard, shards).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("copy").alias("_copy"), "shard", "slot"
-    )
+    plan = reshard(docs, old_shard, shards)
+    plan = plan.select(*[F.col(c).alias(f"_new_{c}") for c in ("doc_id", "text_key", "copy", "shard", "slot")])
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    numbered = docs.withColumn("_text_key", F.xxhash64("text"))
-    numbered = numbered.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id", "_text_key").orderBy(F.col(old_shard))))
-    on = numbered.doc_id.eqNullSafe(plan["_id"]) & (numbered["_text_key"] == plan["_key"]) & (numbered["_row"] == plan["_copy"])
-    return numbered.join(plan, on).select(*[numbered[c] for c in kept], plan.shard, plan.slot)
+    rows = docs.select("*", F.xxhash64("text").alias("_text_key"))
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", "_text_key").orderBy(old_shard))).drop("shard", "slot")
+    on = F.col("doc_id").eqNullSafe(F.col("_new_doc_id")) & (F.col("_text_key") == F.col("_new_text_key")) & (F.col("_copy") == F.col("_new_copy"))
+    return rows.join(plan, on).select(*kept, F.col("_new_shard").alias("shard"), F.col("_new_slot").alias("slot"))
 
 
 def rewrite_shards(placed: DataFrame, old_shard: str, path: str) -> list[int]:
