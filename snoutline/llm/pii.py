@@ -107,8 +107,8 @@ def _features(text: str, start: int, end: int, kind: str) -> list[str]:
     marks = "".join(sorted(set(re.sub(r"[^\W_]", "", part))))[:8]
     names = ["any", f"marks={marks}", f"cut={next_to_word}"]
     if kind == "email":
-        host = re.split(r"@|[\[(]at[\])]", part)[-1]
-        names += [f"blanks={min(5, part.count(' '))}", f"dot={bool(re.search(r'[\[(]dot[\])]|[.]', host))}"]
+        name, host = re.split(r"\s*(?:@|[\[(]at[\])])\s*", part, maxsplit=1)
+        names += [f"words={len(name.split())}", f"dot={bool(re.search(r'[\[(]dot[\])]|[.]', host))}"]
     else:
         names += [f"digits={min(20, sum(groups))}", f"groups={'-'.join(map(str, groups[:6]))}", f"cue={bool(before) and before[1].lower() in _CUES}"]
     if kind == "card":

@@ -139,34 +139,20 @@ def posterior(patterns: np.ndarray, share: float, fires: np.ndarray) -> np.ndarr
     return 1 / (1 + np.exp(-np.clip(odds.sum(1) + np.log(share / (1 - share)), -50, 50)))
 
 
-def fit_linear(docs: list[np.ndarray], label: np.ndarray, steps: int = 3000, decay: float = 0.01) -> np.ndarray:
+def fit_linear(docs: list[list[int]], label: np.ndarray, steps: int = 3000, decay: float = 0.01) -> np.ndarray:
     """Weights (the last one is the constant) of a logistic model over features that are there or not.
 
-    ``docs`` has the features of each document. Only those that bad documents have clearly more often than good ones (four
-    standard errors) take part. Documents are counted a block at a time, to keep the memory small.
+    ``docs`` has the features of each document, ``label`` the probability that it is bad.
     """
     full = np.zeros((1 << BITS) + 1, np.float32)
     full[-1] = -4.0
     if not len(docs):
         return full
-    bad, good = label.sum(), (1 - label).sum()
-    with_bad, everywhere = np.zeros(1 << BITS), np.zeros(1 << BITS)
-    for at in range(0, len(docs), 1000):
-        part = docs[at : at + 1000]
-        slots = np.concatenate(part)
-        with_bad += np.bincount(slots, np.repeat(label[at : at + 1000], [len(d) for d in part]), 1 << BITS)
-        everywhere += np.bincount(slots, minlength=1 << BITS)
-    share = everywhere / len(label)
-    error = np.sqrt(share * (1 - share) * (1 / (bad + 1) + 1 / (good + 1))) + 1e-9
-    more = (with_bad / (bad + 1) - (everywhere - with_bad) / (good + 1)) / error
-    used = np.flatnonzero((more > 4) & (with_bad >= 2))
-    number = np.full(1 << BITS, -1)
-    number[used] = np.arange(len(used))
-    known = [found[found >= 0] for found in (number[d] for d in docs)]
-    rows, index = np.repeat(np.arange(len(docs)), [len(k) for k in known]), np.concatenate(known)
+    rows = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    used, index = np.unique(np.array([f for d in docs for f in d], np.int64), return_inverse=True)
     weight, squares = np.append(np.zeros(len(used)), -2.0), np.full(len(used) + 1, 1e-8)
     for _ in range(steps):
-        score = np.bincount(rows, weight[index], len(label)) + weight[-1]
+        score = np.bincount(rows, weight[index], len(docs)) + weight[-1]
         off = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - label
         slope = np.append(np.bincount(index, off[rows], len(used)) + decay * weight[:-1], off.sum())
         squares += slope**2
@@ -221,15 +207,31 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *(s for s, _ in found)])))
 
     # The sample's size is bounded, so every task can hold its ids.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(*names, features("text").alias("slots")).toPandas()
+    rows = settle(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", *names, features("text").alias("slots")))
     weights = []
     for aspect, columns in ASPECTS.items():
-        own = rows[list(columns)].to_numpy()
-        voted = (own >= 0).any(1) if len(own) else np.zeros(0, bool)
-        weights.append(fit_linear(rows["slots"][voted].tolist(), posterior(own[voted], *models[aspect])))
+        known = patterns[list(columns)].drop_duplicates()
+        known = known[(known >= 0).any(axis=1)]
+        known = known.assign(bad=posterior(known.to_numpy(), *models[aspect])).values.tolist()
+        chances = spark.createDataFrame(known, ", ".join(f"{c} double" for c in (*columns, "bad")))
+        weights.append(fit_linear(*_telling_features(rows.join(F.broadcast(chances), list(columns)).select("doc_id", "bad", "slots"))))
     return np.stack(weights)
 
 
+def _telling_features(rows: DataFrame) -> tuple[list[list[int]], np.ndarray]:
+    """Per document, the features that bad ones have clearly more often than good ones (four standard errors), and its label."""
+    total = rows.agg(F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad"), F.count("*").alias("n")).first()
+    bad, good = total.bad + 1, total.n - total.bad + 1
+    each = rows.select("doc_id", "bad", F.explode("slots").alias("slot"))
+    share = F.col("n") / F.lit(max(1, total.n))
+    error = F.sqrt(share * (1 - share) * (1 / bad + 1 / good)) + 1e-9
+    counts = each.groupBy("slot").agg(F.sum("bad").alias("with_bad"), F.count("*").alias("n")).where("with_bad >= 2")
+    telling = counts.where((F.col("with_bad") / bad - (F.col("n") - F.col("with_bad")) / good) / error > 4).select("slot")
+    kept = each.join(telling, "slot").groupBy("doc_id").agg(F.collect_list("slot").alias("found"))
+    found = rows.select("doc_id", "bad").join(kept, "doc_id", "left").orderBy("doc_id").collect()
+    return [r.found or [] for r in found], np.array([r.bad for r in found])
+
+
 def classify(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` with ``junk_score``, ``toxic_score`` (0 to 1) and ``accepted``; null and wordless texts are not accepted."""
     ship_package(docs.sparkSession)

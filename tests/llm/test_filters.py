@@ -144,7 +144,7 @@ def test_model_adds_other_spellings_and_keeps_rule_spans(spark, tables):
     weights = pii.fit(read(spark, f"{tables}/sf0.1", "documents"))
     for text, spans in [
         ("call (017) 555-7713 now", [("phone", 5, 19)]),
-        ("mail joe.doe [at] example [dot] com please", [("email", 5, 33)]),
+        ("mail joe.doe [at] example [dot] com please", [("email", 5, 35)]),
         ("me@example.org or +1 (017) 555-7713", [("email", 0, 14), ("phone", 18, 35)]),
         ("in 1999-2004, on 2024-05-17 for 1,250,300.00 or 3.14159265", []),
         ("number 4111111111111112 is no card", []),
