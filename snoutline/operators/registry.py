@@ -154,20 +154,12 @@ def registry_rows(new: DataFrame, prior: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def process_report_batch(
-    spark: SparkSession,
-    reports: DataFrame,
-    batch_id: int,
-    store: ReportStore,
-    k: int = 5,
-    threshold: float = 0.7,
-    dim: int = EMBEDDING_DIM,
-    block_rows: int = 32768,
+def register_report_batch(
+    spark: SparkSession, reports: DataFrame, batch_id: int, store: ReportStore, dim: int = EMBEDDING_DIM
 ) -> dict[str, int]:
-    """Search, then register, one batch of raw report rows. Safe to re-run for the same batch.
+    """Quarantine the bad and register the good rows of one batch of raw reports. Safe to re-run for the same batch.
 
-    Returns the quarantine counts per reason, observed while the batch's
-    quarantine partition was written.
+    Returns the quarantine counts per reason, observed while the batch's quarantine partition was written.
     """
     prior = store.registry(spark).where(F.col("batch_id") < batch_id)
     # Replays: find which of the batch's ids are registered already. The batch's
@@ -188,7 +180,25 @@ def process_report_batch(
     # formed inside the search tasks, so storage and shuffles carry float32 values.
     new = good.withColumn("norm", l2_norm("embedding")).withColumn("side", side_of("status"))
     _overwrite_partitions(registry_rows(new, prior, batch_id), store.registry_path, ["batch_id", "side"])
+    metrics = observed.get
+    return {reason: int(metrics[reason]) for reason in ("null_embedding", "wrong_dimension", "non_finite")}
 
+def process_report_batch(
+    spark: SparkSession,
+    reports: DataFrame,
+    batch_id: int,
+    store: ReportStore,
+    k: int = 5,
+    threshold: float = 0.7,
+    dim: int = EMBEDDING_DIM,
+    block_rows: int = 32768,
+) -> dict[str, int]:
+    """Register one batch of raw report rows and search the reports that came before each. Safe to re-run for the same batch.
+
+    Returns the quarantine counts per reason, observed while the batch's
+    quarantine partition was written.
+    """
+    counts_by_reason = register_report_batch(spark, reports, batch_id, store, dim)
     registered = store.registry(spark).where(F.col("batch_id") <= batch_id)
     queries = registered.where(F.col("batch_id") == batch_id)
     counts = registered.groupBy("side", (F.col("batch_id") == batch_id).alias("current")).count().collect()
@@ -207,5 +217,4 @@ def process_report_batch(
     _overwrite_partitions(
         matches.withColumn("batch_id", F.lit(batch_id).cast("long")), store.matches_path, ["batch_id"]
     )
-    metrics = observed.get
-    return {reason: int(metrics[reason]) for reason in ("null_embedding", "wrong_dimension", "non_finite")}
+    return counts_by_reason

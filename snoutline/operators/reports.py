@@ -45,7 +45,7 @@ def embedding_problem(embedding: str | Column, dim: int = EMBEDDING_DIM) -> Colu
     return (
         F.when(e.isNull(), F.lit("null_embedding"))
         .when(F.size(e) != F.lit(dim), F.lit("wrong_dimension"))
-        .when(~all_finite(e), F.lit("non_finite"))
+        .when(~F.coalesce(all_finite(e), F.lit(False)), F.lit("non_finite"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snoutline.functions.columns import l2_norm
 from snoutline.operators import reports as rep
 from snoutline.operators.matching import approx_match_reports, enrich_matches, opposite_side_top_k, unmatched_reports
-from snoutline.operators.registry import ReportStore, process_report_batch, unit_registry
+from snoutline.operators.registry import ReportStore, process_report_batch, register_report_batch, unit_registry
 from snoutline.session import new_work_dir
 from snoutline.sources.tables import read_table
 
@@ -40,7 +40,8 @@ def match_reports_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The registry built from the reports table: side, ordinal, image names, unit embedding."""
-    store = run_matching_batch(spark, folder)
+    store = ReportStore(new_work_dir(spark, "report-store"))
+    register_report_batch(spark, read_table(spark, folder, "reports"), 0, store)
     return unit_registry(store.registry(spark)).select(
         "report_id", "seq", "side", "ordinal", "original_path", "bounded_path", "name", "email", "phone", "embedding"
     )

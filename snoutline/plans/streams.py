@@ -12,15 +12,23 @@ from snoutline.operators.registry import ReportStore
 from snoutline.plans.matching import POINT_IN_TIME_MATCHES_SQL
 from snoutline.plans.sync import CHANGED_FILES_SQL
 from snoutline.session import new_work_dir
+from snoutline.sources.tables import table_path
 from snoutline.streaming import reports as report_streaming
 from snoutline.streaming import sync as sync_streaming
 
 
+def landing(spark: SparkSession, folder: str, name: str) -> tuple[str, None, str]:
+    """Where a table's files land, for a stream: a table is a folder of part files or a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(folder, name), None, "*.parquet") if status.isDirectory() else (folder, None, f"{name}.parquet")
+
+
 def stream_match_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the reports table through search-then-register; return every emitted match."""
     work = new_work_dir(spark, "report-stream")
     store = ReportStore(f"{work}/store")
-    stream = report_streaming.report_stream(spark, folder, glob="reports.parquet")
+    stream = report_streaming.report_stream(spark, *landing(spark, folder, "reports"))
     query = report_streaming.start_report_matching(stream, store, f"{work}/checkpoint")
     query.awaitTermination()
     return report_streaming.emitted_matches(spark, store)
@@ -35,7 +43,7 @@ def stream_changed_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_dir(spark, "mirror-stream")
     job = sync_streaming.MirrorJob(f"{work}/state", sync_streaming.file_copier(f"{work}/remote", f"{work}/local"))
-    stream = sync_streaming.listing_stream(spark, folder, glob="sync_listings.parquet")
+    stream = sync_streaming.listing_stream(spark, *landing(spark, folder, "sync_listings"))
     query = sync_streaming.start_mirror(stream, job, f"{work}/checkpoint")
     query.awaitTermination()
     job.flush(spark)

@@ -51,7 +51,7 @@ def _write_batches(batches: Iterator[pa.RecordBatch], root: str, name_col: str,
                 errors.append(None)
             except OSError as exc:
                 written.append(0)
-                errors.append(f"write_failed: {exc}"[:200])
+                errors.append(f"write_failed: {exc}")
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), pa.array(written, pa.int64()), pa.array(errors, pa.string())],
             names=["name", "bytes", "error"],

@@ -55,7 +55,7 @@ def file_copier(remote_root: str, local_root: str) -> Callable[[str], str | None
             pafs.copy_files(f"{src}/{path}", target, source_filesystem=src_fs, destination_filesystem=dst_fs)
             return None
         except Exception as exc:
-            return f"{type(exc).__name__}: {exc}"[:300]
+            return f"{type(exc).__name__}: {exc}"
 
     return copy
 

@@ -80,12 +80,12 @@ def test_inference_jobs_apply_the_model_per_image(spark):
     assert len(probs) == 5 and all(abs(sum(r["probabilities"]) - 1.0) < 1e-6 for r in probs)
 
 
-@pytest.mark.parametrize("two_phase", [False, True])
-def test_approximate_matching_recall_and_exact_scores(spark, tables, two_phase):
+@pytest.mark.parametrize("block_rows", [64, 32768])
+def test_approximate_matching_recall_and_exact_scores(spark, tables, block_rows):
     valid = rep.searchable_reports(read_table(spark, os.path.join(tables, "sf0.1"), "reports"))
     exact = {(r[0], r[2]): r[3] for r in match_reports(valid).select(
         "query_report_id", "rank", "match_report_id", "similarity").collect()}
-    approx = approx_match_reports(valid, two_phase=two_phase, block_rows=64).collect()
+    approx = approx_match_reports(valid, block_rows=block_rows).collect()
     got = {(r["query_report_id"], r["match_report_id"]): r["similarity"] for r in approx}
     assert len(set(got) & set(exact)) >= 0.95 * len(exact)
     sides = {r["report_id"]: (r["side"], r["seq"]) for r in valid.select("report_id", "side", "seq").collect()}
@@ -115,3 +115,15 @@ def test_standard_fetcher_reads_file_urls(spark):
     assert log["2_1.png"]["error"]
     with open(os.path.join(root, "images", "1_1.png"), "rb") as f:
         assert f.read() == encode_png(pattern(1, 3, 3, 3), 2)
+
+
+def test_approximate_matching_of_crowded_embeddings(spark):
+    """Made-up embeddings that all lie near 0.6 of each other, with a hundred true matches among them."""
+    rng = np.random.default_rng(8)
+    shared = rng.normal(size=1280)
+    rows = rng.normal(size=(1200, 1280)) * np.sqrt(0.4) + shared * np.sqrt(0.6)
+    rows[1100:] = rows[:100] + 0.3 * rng.normal(size=(100, 1280))
+    data = [(i, i, "lost" if i < 1100 else "found", v.tolist()) for i, v in enumerate(rows)]
+    valid = spark.createDataFrame(data, "report_id long, seq long, side string, embedding array<float>")
+    found = {(r["query_report_id"], r["match_report_id"]) for r in approx_match_reports(valid, k=1).collect()}
+    assert sum((1100 + i, i) in found for i in range(100)) >= 95
