@@ -24,6 +24,8 @@ from snoutline.session import ship_package
 #: Most documents the linear model is fitted on; those that annotators have seen come first.
 TRAIN_DOCS = 8_000
 BITS = 20
+#: Bytes of text a task works on at a time.
+PIECE = 1 << 19
 #: Lengths in bytes of the word beginnings that are features, besides the whole word.
 BEGINNINGS = (3, 4, 5, 6)
 
@@ -97,17 +99,20 @@ def _votes(texts: pa.Array) -> np.ndarray:
     return votes
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all texts in a row, and where each text's begin. A text has each feature once."""
+def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all texts in a row, and where each text's begin. A text has each feature once.
+
+    ``wanted`` has a flag per feature; others are left out before the sort.
+    """
     t = _tokens(texts)
-    row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(t.first))
-    kinds = [t.hashes, *(hash_spans(t.values, t.starts, np.minimum(t.starts + k, t.ends)) + np.uint64(k) for k in BEGINNINGS)]
-    slots = [mix(k) >> np.uint64(64 - BITS) for k in kinds]
-    votes = _votes(texts)[:, :3]
-    where, which = np.nonzero(votes == 1)
-    marks = mix(which.astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - BITS)
-    both = np.concatenate([*((row << np.uint64(BITS)) | s for s in slots), (where.astype(np.uint64) << np.uint64(BITS)) | marks])
-    both = np.unique(both)
+    row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(t.first)) << np.uint64(BITS)
+    where, which = np.nonzero(_votes(texts)[:, :3] == 1)
+    found = [(where.astype(np.uint64) << np.uint64(BITS)) | (mix(which.astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - BITS))]
+    for k in (0, *BEGINNINGS):
+        hashes = hash_spans(t.values, t.starts, np.minimum(t.starts + k, t.ends)) + np.uint64(k) if k else t.hashes
+        slots = mix(hashes) >> np.uint64(64 - BITS)
+        found.append(row | slots if wanted is None else (row | slots)[wanted[slots]])
+    both = np.unique(np.concatenate(found))
     return (both & np.uint64((1 << BITS) - 1)).astype(np.int32), np.searchsorted(both >> np.uint64(BITS), np.arange(len(texts) + 1))
 
 
@@ -177,7 +182,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
 
     @F.arrow_udf("array<tinyint>")
     def vote(texts: pa.Array) -> pa.Array:
-        found = np.concatenate([np.zeros((0, len(_HEURISTICS)), np.int8), *(_votes(x) for x in slices(texts))])
+        found = np.concatenate([np.zeros((0, len(_HEURISTICS)), np.int8), *(_votes(x) for x in slices(texts, PIECE))])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel()))
 
     votes = docs.select("doc_id", vote("text").alias("votes"))
@@ -202,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        found = [_features(x) for x in slices(texts)]
+        found = [_features(x) for x in slices(texts, PIECE)]
         sizes = np.concatenate([[0], *(np.diff(first) for _, first in found)])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *(s for s, _ in found)])))
 
@@ -239,7 +244,8 @@ def classify(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("struct<junk: double, toxic: double, words: boolean>")
     def score(texts: pa.Array) -> pa.Array:
-        found = [(_score(*_features(x), shared.value), np.diff(_tokens(x).first) > 0) for x in slices(texts)]
+        wanted = (shared.value[:, :-1] != 0).any(0)
+        found = [(_score(*_features(x, wanted), shared.value), np.diff(_tokens(x).first) > 0) for x in slices(texts, PIECE)]
         scores = np.concatenate([np.zeros((0, 2)), *(s for s, _ in found)])
         words = np.concatenate([np.zeros(0, bool), *(w for _, w in found)])
         return pa.StructArray.from_arrays([pa.array(scores[:, 0]), pa.array(scores[:, 1]), pa.array(words)], ["junk", "toxic", "words"])
