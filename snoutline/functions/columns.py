@@ -136,3 +136,21 @@ def log_softmax(z: str | Column, temperature: float = 1.0) -> Column:
 def base64_text(b: str | Column) -> Column:
     """Unwrapped base64 text of a binary column."""
     return F.regexp_replace(F.base64(col(b)), "[\\r\\n]", "")
+
+
+def is_jpeg_or_png(content: str | Column) -> Column:
+    """Whether a binary column begins like a JPEG or PNG file."""
+    start = F.hex(F.substring(col(content), 1, 8))
+    return start.startswith("FFD8FF") | (start == "89504E470D0A1A0A")
+
+
+def is_whole_image(content: str | Column) -> Column:
+    """False for empty files and for JPEG and PNG files that stop before their format's end marker."""
+    # One character a byte. Inside JPEG pixel data, no marker can occur by chance.
+    text = F.decode(col(content), "ISO-8859-1")
+    jpeg_end = F.substring_index(text, "\u00ff\u00da", -1).contains("\u00ff\u00d9")
+    return (
+        F.when(text.startswith("\u00ff\u00d8\u00ff"), jpeg_end)
+        .when(text.startswith("\u0089PNG"), text.contains("IEND\u00aeB`\u0082"))
+        .otherwise(F.length(col(content)) > 0)
+    )

@@ -6,7 +6,7 @@ when it has exactly one value per vocabulary entry and all are finite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snoutline.functions.columns import all_finite, argmax, log_softmax, round_places, softmax
@@ -49,6 +49,23 @@ def evaluate_classifier(predictions: DataFrame, vocab: DataFrame, n_labels: int)
     return agg.where(F.col("n_rows") > 0)
 
 
+def confusion_matrix(predictions: DataFrame, vocab: DataFrame, n_labels: int) -> DataFrame:
+    """Per model, split and true label: how many usable rows are predicted as each label, and their share.
+
+    Counts the same rows as ``evaluate_classifier``; pairs of labels that never occur have no row.
+    """
+    usable = with_label_index(predictions, vocab, n_labels=n_labels).where(
+        usable_logits("logits", n_labels) & F.col("label_index").isNotNull()
+    )
+    counts = usable.groupBy("model", "split", "label", argmax("logits").alias("_predicted")).agg(F.count("*").alias("n"))
+    names = vocab.select(F.col("label_index").alias("_predicted"), F.col("label").alias("predicted_label"))
+    # At most one row per predicted label reaches a window.
+    all_of_label = F.sum("n").over(Window.partitionBy("model", "split", "label"))
+    return counts.join(names, "_predicted", "left").select(
+        "model", "split", "label", "predicted_label", "n", (F.col("n") / all_of_label).alias("share")
+    )
+
+
 def top_k_labels(predictions: DataFrame, vocab: DataFrame, n_labels: int, k: int = 3, places: int = 3) -> DataFrame:
     """The ``k`` most probable labels of each usable row, ties by smaller index."""
     usable = predictions.where(usable_logits("logits", n_labels))

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snoutline.functions.png import decode_png
-from snoutline.session import ship_package
+from snoutline.functions.columns import is_whole_image
+from snoutline.session import new_work_dir, ship_package
+from snoutline.sources.files import commit_files, filesystem_for, qualified
 
 UNDECODABLE = "undecodable"
 MAX_ROWS_PER_BATCH = 256
@@ -65,15 +66,48 @@ def _pixels(row: dict) -> np.ndarray:
 _DECODED = pa.schema(
     [("canonical_name", pa.string()), ("height", pa.int32()), ("width", pa.int32()), ("data", pa.binary()), ("error", pa.string())]
 )
+_DECODED_COLUMNS = "canonical_name string, height int, width int, data binary, error string"
 
 
-def _decode(row: dict) -> dict:
-    try:
-        rgb = decode_png(row["content"] or b"")
-    except Exception:
+def _to_rgb(row: dict) -> dict:
+    """RGB pixels of an image as Spark's source gives it: BGR, BGRA or grey; alpha is dropped."""
+    if row["raw"] is None or row["width"] < 0:
         return {"canonical_name": row["canonical_name"], "height": None, "width": None, "data": None, "error": UNDECODABLE}
-    h, w, _ = rgb.shape
-    return {"canonical_name": row["canonical_name"], "height": h, "width": w, "data": rgb.tobytes(), "error": None}
+    h, w, c = row["height"], row["width"], row["channels"]
+    px = np.frombuffer(row["raw"], dtype=np.uint8).reshape(h, w, c)
+    rgb = np.repeat(px, 3, axis=2) if c == 1 else px[..., 2::-1]
+    return {"canonical_name": row["canonical_name"], "height": h, "width": w, "data": np.ascontiguousarray(rgb).tobytes(), "error": None}
+
+
+def _load_images(spark, root: str, glob: str | None = None) -> DataFrame:
+    """``file_name, height, width, channels, raw`` of the images in a folder; files that do not decode are left out."""
+    reader = spark.read.format("image").option("dropInvalid", "true").option("ignoreCorruptFiles", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(root).select(
+        F.element_at(F.split("image.origin", "/"), -1).alias("file_name"),
+        F.col("image.height").alias("height"),
+        F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("channels"),
+        F.col("image.data").alias("raw"),
+    )
+
+
+def _open_images(images: DataFrame) -> DataFrame:
+    """``canonical_name, height, width, channels, raw`` of every row of ``canonical_name, content``; null where it does not decode.
+
+    Spark's ``image`` source reads files, so contents are first stored once each, named by their digest, in
+    the work folder.
+    """
+    spark = images.sparkSession
+    folder = qualified(spark, new_work_dir(spark, "images"))
+    named = images.select("canonical_name", "content", F.sha2("content", 256).alias("file_name"))
+    fs, path = filesystem_for(folder)
+    fs.create_dir(path, recursive=True)
+    commit_files(named.where(is_whole_image("content")), folder, "file_name", "content", named_by_content=True)
+    # Files are far smaller than their pixels, so their size must not make the planner broadcast the pixels.
+    pixels = _load_images(spark, folder).hint("merge")
+    return named.select("canonical_name", "file_name").join(pixels, "file_name", "left").drop("file_name")
 
 
 def decode_images(images: DataFrame) -> DataFrame:
@@ -82,40 +116,23 @@ def decode_images(images: DataFrame) -> DataFrame:
     Files that cannot be decoded, empty or truncated ones included, keep their
     name with null pixels and ``error = 'undecodable'``.
     """
-    return _map_rows(
-        images.select("canonical_name", "content"),
-        _decode,
-        _DECODED,
-        "canonical_name string, height int, width int, data binary, error string",
-    )
+    return _map_rows(_open_images(images), _to_rgb, _DECODED, _DECODED_COLUMNS)
 
 
-def scan_image_files(spark, root: str, glob: str | None = None) -> DataFrame:
-    """Image files decoded by Spark's ``image`` source, as ``canonical_name, height, width, data, error``.
+def image_sizes(images: DataFrame) -> DataFrame:
+    """``canonical_name, height, width, error`` as in ``decode_images``, without the pixels."""
+    error = F.when(F.col("height").isNull(), F.lit(UNDECODABLE)).alias("error")
+    return _open_images(images).select("canonical_name", "height", "width", error)
 
-    The source decodes to BGR, BGRA or grey and marks corrupt files with width
-    -1; rows are turned into RGB with the alpha channel dropped.
-    """
-    reader = spark.read.format("image").option("dropInvalid", "false")
+
+def scan_image_files(spark, root: str, glob: str | None = None) -> DataFrame:
+    """Image files of a folder as ``canonical_name, height, width, data, error``; undecodable files have no pixels."""
+    reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    images = reader.load(root).select(
-        F.element_at(F.split("image.origin", "/"), -1).alias("canonical_name"),
-        F.col("image.height").alias("height"),
-        F.col("image.width").alias("width"),
-        F.col("image.nChannels").alias("channels"),
-        F.col("image.data").alias("raw"),
-    )
-
-    def run(row: dict) -> dict:
-        if row["width"] is None or row["width"] < 0 or row["raw"] is None:
-            return {"canonical_name": row["canonical_name"], "height": None, "width": None, "data": None, "error": UNDECODABLE}
-        h, w, c = row["height"], row["width"], row["channels"]
-        px = np.frombuffer(row["raw"], dtype=np.uint8).reshape(h, w, c)
-        rgb = np.repeat(px, 3, axis=2) if c == 1 else px[..., 2::-1]
-        return {"canonical_name": row["canonical_name"], "height": h, "width": w, "data": np.ascontiguousarray(rgb).tobytes(), "error": None}
-
-    return _map_rows(images, run, _DECODED, "canonical_name string, height int, width int, data binary, error string")
+    names = reader.load(root).select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    found = names.join(_load_images(spark, root, glob).hint("merge"), "file_name", "left")
+    return _map_rows(found.withColumnRenamed("file_name", "canonical_name"), _to_rgb, _DECODED, _DECODED_COLUMNS)
 
 
 # Padding and cropping ----------------------------------------------------------------------------------

@@ -1,10 +1,14 @@
-"""Image-size profiles of a decoded image table: range, mode and histogram."""
+"""Profiles of image tables: sizes (range, mode, histogram) and the classes of a raw tree."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snoutline.functions.columns import base_name, parent_dir_name
+from snoutline.operators.images import image_sizes
+from snoutline.operators.pooling import filter_image_files
+
 DIMENSIONS = ("width", "height")
 
 
@@ -71,3 +75,36 @@ def dimension_histogram(decoded: DataFrame, bins: int = 20) -> DataFrame:
         edge(F.col("bin") + 1).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
+
+
+def class_report(files: DataFrame, images: str = "sd/Images/", annotations: str = "sd/Annotation/") -> DataFrame:
+    """One row per class directory below the folders ``images`` and ``annotations`` of a file listing.
+
+    ``label`` is the second part of the directory's name, as written. An annotation belongs to an image of
+    the same class whose name without its extension is the annotation's name. Sizes cover decodable images.
+    """
+    name = parent_dir_name("path").alias("class_name")
+
+    def below(folder: str) -> DataFrame:
+        # A file that lies directly in the folder has no class.
+        return files.where(F.col("path").startswith(folder) & F.substring("path", len(folder) + 1, 1 << 30).contains("/"))
+
+    pictures = filter_image_files(below(images))
+    stem = F.regexp_replace(base_name("path"), r"\.[^.]*$", "").alias("stem")
+    notes = below(annotations).select(name, base_name("path").alias("stem"))
+    measured = image_sizes(pictures.select(F.col("path").alias("canonical_name"), "content"))
+    rows = (
+        pictures.select("path", name, stem)
+        .join(measured.withColumnRenamed("canonical_name", "path"), "path")
+        .join(notes.distinct().withColumn("annotated", F.lit(True)), ["class_name", "stem"], "left")
+        .select("class_name", F.lit(True).alias("is_image"), "annotated", "error", "height", "width")
+    )
+    rows = rows.unionByName(notes.select("class_name", F.lit(False).alias("is_image")), allowMissingColumns=True)
+    return rows.groupBy("class_name").agg(
+        F.get(F.split(F.first("class_name"), "-"), F.lit(1)).alias("label"),
+        F.count_if("is_image").alias("n_images"),
+        F.count("error").alias("n_undecodable"),
+        F.count_if(~F.col("is_image")).alias("n_annotations"),
+        F.count_if(F.col("is_image") & F.col("annotated").isNull()).alias("n_unannotated"),
+        *[f(d).alias(f"{label}_{d}") for d in DIMENSIONS for label, f in (("min", F.min), ("max", F.max))],
+    )

@@ -48,6 +48,11 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return img.decode_images(pooled_images(spark, folder))
 
 
+def sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Height and width of the pooled images."""
+    return img.image_sizes(pooled_images(spark, folder))
+
+
 def annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled annotations parsed and normalised to the padded square."""
     return ann.parse_annotations(pooled(spark, folder).where(F.col("kind") == "annotation"))
@@ -188,17 +193,22 @@ def augment_images_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_range_job(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest and largest decoded width and height."""
-    return prof.dimension_range(decoded(spark, folder))
+    return prof.dimension_range(sizes(spark, folder))
 
 
 def dimension_mode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Most common decoded width and height; the smallest wins ties."""
-    return prof.dimension_mode(decoded(spark, folder))
+    return prof.dimension_mode(sizes(spark, folder))
 
 
 def dimension_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty equal-width bins per dimension over its own range, empty bins kept."""
-    return prof.dimension_histogram(decoded(spark, folder), bins=20)
+    return prof.dimension_histogram(sizes(spark, folder), bins=20)
+
+
+def raw_class_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class directory of the raw tree: breed as written, images, annotations, damaged files and image sizes."""
+    return prof.class_report(files(spark, folder))
 
 
 def extract_archives_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +231,7 @@ def dataset_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     notes = ann.parse_annotations(kept.where(F.col("kind") == "annotation"))
     _, unpack = extract_archives(raw)
     pairs = ann.join_annotations(images, notes)
-    undecodable = img.decode_images(images).where(F.col("error").isNotNull())
+    undecodable = img.image_sizes(images).where(F.col("error").isNotNull())
 
     def rows(stage: str, df: DataFrame, item, reason) -> DataFrame:
         return df.select(F.lit(stage).alias("stage"), item.alias("item"), reason.alias("reason"))

@@ -23,6 +23,12 @@ def evaluate_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return ev.evaluate_classifier(read_table(spark, folder, "predictions"), vocab, n)
 
 
+def confusion_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which breeds each model takes for which others, per split."""
+    vocab, n = _vocab(spark, folder)
+    return ev.confusion_matrix(read_table(spark, folder, "predictions"), vocab, n)
+
+
 def predict_top_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """The three most probable breed labels of every usable score row."""
     vocab, n = _vocab(spark, folder)
@@ -76,6 +82,17 @@ SELECT model, split, count(*) FILTER (WHERE ok) AS n_rows, avg(hit) AS accuracy,
 FROM scored GROUP BY model, split HAVING count(*) FILTER (WHERE ok) > 0
 """
 
+CONFUSION_SQL = f"""
+WITH c AS (
+  SELECT u.model, u.split, u.label, v.label AS predicted_label, count(*) AS n
+  FROM ({USABLE_PREDICTIONS_SQL}) u
+  LEFT JOIN breed_labels v ON v.label_index = list_position(u.logits, list_max(u.logits)) - 1
+  WHERE u.usable AND u.label_index IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, n / sum(n) OVER (PARTITION BY model, split, label) AS share FROM c
+"""
+
 TOP_LABELS_SQL = f"""
 WITH u AS (SELECT * FROM ({USABLE_PREDICTIONS_SQL}) WHERE usable),
 probs AS (

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from snoutline.functions.columns import l2_norm
 from snoutline.operators import reports as rep
-from snoutline.operators.matching import approx_match_reports, enrich_matches, opposite_side_top_k, unmatched_reports
+from snoutline.operators.matching import (
+    answer_reports,
+    approx_match_reports,
+    enrich_matches,
+    group_reports,
+    opposite_side_top_k,
+    unmatched_reports,
+)
+from snoutline.operators.photo_checks import check_report_photos
 from snoutline.operators.registry import ReportStore, process_report_batch, register_report_batch, unit_registry
 from snoutline.session import new_work_dir
 from snoutline.sources.tables import read_table
@@ -72,6 +80,23 @@ def unmatched_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_reports(_searchable(spark, folder), matches)
 
 
+def answer_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer each sender sees: ranked matches with contacts and photos, or the text for no match."""
+    store = run_matching_batch(spark, folder)
+    return answer_reports(store.registry(spark), store.matches(spark), read_table(spark, folder, "report_photos"))
+
+
+def group_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that probably show the same animal, gathered by their match links."""
+    store = run_matching_batch(spark, folder)
+    return group_reports(store.registry(spark), store.matches(spark))
+
+
+def check_report_photos_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports with a missing, damaged or wrongly sized photo, and photos without a report."""
+    return check_report_photos(read_table(spark, folder, "reports"), read_table(spark, folder, "report_photos"))
+
+
 def normalize_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Unit embeddings and norms of every valid report."""
     return _searchable(spark, folder).select("report_id", "norm", "embedding")

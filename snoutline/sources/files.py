@@ -22,10 +22,19 @@ from pyspark.sql import types as T
 WRITE_RESULT_SCHEMA = "name string, bytes long, error string"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system on which Spark finds it, so that tasks write where Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def filesystem_for(root: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in root and not root.startswith("file://"):
+    """The file system and the path on it that a qualified path names; a path without a scheme is local."""
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
+    if "://" in root:
         return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root.removeprefix("file://")
+    return pafs.LocalFileSystem(), root
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], root: str, name_col: str, content_col: str) -> Iterator[pa.RecordBatch]:
@@ -58,26 +67,37 @@ def _write_batches(batches: Iterator[pa.RecordBatch], root: str, name_col: str,
         )
 
 
-def write_files(df: DataFrame, root: str, name_col: str, content_col: str) -> DataFrame:
+def write_files(df: DataFrame, root: str, name_col: str, content_col: str, named_by_content: bool = False) -> DataFrame:
     """Write each row's ``content_col`` (binary or text) to ``root/<name_col>``.
 
     Lazy: returns ``name, bytes, error`` per row once an action runs. Rows that
     share a name are reduced to one first, so the outcome does not depend on
-    which task finishes last.
+    which task finishes last. With ``named_by_content`` such rows hold the same
+    content, and nothing is shuffled.
     """
     from snoutline.session import ship_package
 
     ship_package(df.sparkSession)
-    rows = df.select(F.col(name_col).alias("_name"), F.col(content_col).alias("_content")).dropDuplicates(["_name"])
+    root = qualified(df.sparkSession, root)
+    rows = df.select(F.col(name_col).alias("_name"), F.col(content_col).alias("_content"))
+    if not named_by_content:
+        rows = rows.dropDuplicates(["_name"])
     return rows.mapInArrow(lambda it: _write_batches(it, root, "_name", "_content"), WRITE_RESULT_SCHEMA)
 
 
-def commit_files(df: DataFrame, root: str, name_col: str, content_col: str) -> dict[str, int]:
-    """Run ``write_files`` and return counts of written and failed files."""
-    result = write_files(df, root, name_col, content_col).agg(
+def commit_files(df: DataFrame, root: str, name_col: str, content_col: str, named_by_content: bool = False) -> dict[str, int]:
+    """Run ``write_files`` and return counts of written files and of rows without a usable name or content.
+
+    A file that could not be written stops the job, as its readers would miss it.
+    """
+    refused = F.col("error").startswith("write_failed")
+    result = write_files(df, root, name_col, content_col, named_by_content).agg(
         F.count(F.when(F.col("error").isNull(), 1)).alias("written"),
         F.count(F.when(F.col("error").isNotNull(), 1)).alias("failed"),
+        F.max(F.when(refused, F.concat_ws(": ", "name", "error"))).alias("refused"),
     ).first()
+    if result["refused"]:
+        raise OSError(result["refused"])
     return {"written": int(result["written"]), "failed": int(result["failed"])}
 
 

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snoutline.functions.png import decode_png
 from snoutline.operators import images as img
 from snoutline.operators import profiling as prof
 
@@ -81,12 +80,6 @@ def decoded(spark):
     return {r["canonical_name"]: r for r in img.decode_images(df).collect()}
 
 
-def test_decoder_reconstructs_every_filter():
-    for color, ch in COLOR_CHANNELS.items():
-        samples = pattern(3, 7, 6, ch)
-        assert np.array_equal(decode_png(encode_png(samples, color)), expected_rgb(samples, color))
-
-
 def test_decode_images_rgb_and_errors(decoded):
     for i, (name, color, h, w) in enumerate(CASES):
         row = decoded[name]
