@@ -54,6 +54,10 @@ def _members(path: str, content: bytes) -> list[tuple[str, bytes]]:
                     if len(data) != info.size:
                         raise tarfile.ReadError("short member")
                     out.append((info.name, data))
+            # The reader takes a damaged header for the end, but a whole archive ends with a block of zeros.
+            t.fileobj.seek(t.offset)
+            if any(t.fileobj.read(tarfile.BLOCKSIZE) or b"x"):
+                raise tarfile.ReadError("no end of archive after the last member")
     return out
 
 
