@@ -3,14 +3,15 @@
 Texts are sequences of lines. A fingerprint is the hash of the lines that make up the next
 ``GRAM`` words or more. Of all fingerprints that begin within ``PASSAGE - GRAM`` words of a line,
 the smallest is kept. So two copies of any run of whole lines with ``PASSAGE`` words keep
-a common fingerprint, and no fingerprint stands for less than ``GRAM`` words. Each one is compared with its
-first occurrence: the lines before and after that agree as well join the run, and the later run is deleted.
+a common fingerprint, and texts without a fingerprint that occurs again need no closer look. In the others
+the shortest runs of ``GRAM`` words that start and that end with each line are looked up: together they cover every longer
+run, whichever texts hold it, and all but the first occurrence of each are deleted.
 Everything runs in DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snoutline.llm.common import read, settle
@@ -37,45 +38,54 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The winnowed fingerprints with the line hashes on both sides, nearest first."""
+    """The winnowed fingerprints of each text."""
     text = Window.partitionBy("rank", "text_key").orderBy("at")
     gram = text.rangeBetween(0, GRAM - 1)
     rows = lines.select(
         "*",
         F.xxhash64(F.collect_list("hash").over(gram)).alias("gram"),
         (F.max(F.col("at") + F.col("words")).over(gram) - F.col("at") >= GRAM).alias("whole"),
-        F.collect_list("hash").over(text.rangeBetween(0, PASSAGE - 1)).alias("ahead"),
-        F.reverse(F.collect_list("hash").over(text.rangeBetween(-PASSAGE, -1))).alias("behind"),
     )
     own = F.when(F.col("whole"), F.struct("gram", (-F.col("at")).alias("last")))
     least = rows.withColumn("own", own).withColumn("least", F.min("own").over(text.rangeBetween(0, PASSAGE - GRAM)))
     # A fingerprint is kept if it is the smallest for any of the lines from which it can be reached.
     chosen = F.array_contains(F.collect_set("least").over(text.rangeBetween(-(PASSAGE - GRAM), 0)), F.col("own"))
-    return least.withColumn("chosen", F.col("whole") & chosen).where("chosen").select("rank", "text_key", "line", "at", "gram", "ahead", "behind")
-
-
-def _agreeing(left: Column, right: Column) -> Column:
-    """How many elements two arrays share from their start on."""
-    pairs = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    first = F.array_position(pairs, F.lit(False))
-    return F.when(first > 0, first - 1).otherwise(F.size(pairs)).cast("int")
+    return least.withColumn("chosen", F.col("whole") & chosen).where("chosen").select("rank", "text_key", "gram")
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    """The shortest runs of ``GRAM`` words or more that start and that end with each line: ``gram`` (their hash), ``at``, and the lines ``head`` to ``tail``."""
+    text = Window.partitionBy("rank", "text_key")
+    # A run that is the shortest from its first or to its last line is so wherever it occurs.
+    sides = (text.orderBy("at").rangeBetween(0, GRAM - 1), text.orderBy("end").rangeBetween(1 - GRAM, 0))
+    runs = [
+        F.struct(
+            F.xxhash64(F.collect_list("hash").over(side)).alias("gram"),
+            F.min("at").over(side).alias("at"),
+            F.max("end").over(side).alias("end"),
+            F.min("line").over(side).alias("head"),
+            F.max("line").over(side).alias("tail"),
+        )
+        for side in sides
+    ]
+    ends = lines.withColumn("end", F.col("at") + F.col("words"))
+    found = ends.select("rank", "text_key", F.array(*runs).alias("runs")).select("rank", "text_key", F.inline(F.array_distinct("runs")))
+    return found.where(F.col("end") - F.col("at") >= GRAM).drop("end")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``rank``, ``text_key`` and the indexes ``gone`` of the lines to delete, for each row that has any."""
+    text = ["rank", "text_key"]
     lines = settle(_lines(docs))
     prints = settle(_fingerprints(lines))
-    place = F.struct("rank", "text_key", "at")
-    first = prints.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    source = prints.join(first, "gram").where(place == F.col("first")).select("gram", F.col("ahead").alias("ahead_1"), F.col("behind").alias("behind_1"), "first")
-    later = prints.join(source, "gram").where(place != F.col("first"))
-    numbered = lines.withColumn("number", F.row_number().over(Window.partitionBy("rank", "text_key").orderBy("line")))
-    runs = later.select(
-        "rank", "text_key", "line", _agreeing(F.col("behind"), F.col("behind_1")).alias("back"), _agreeing(F.col("ahead"), F.col("ahead_1")).alias("on")
-    )
-    starts = runs.join(numbered.select("rank", "text_key", "line", "number"), ["rank", "text_key", "line"])
-    gone = starts.select("rank", "text_key", F.explode(F.sequence(F.col("number") - F.col("back"), F.col("number") + F.col("on") - 1)).alias("number")).distinct()
-    return gone.join(numbered, ["rank", "text_key", "number"]).groupBy("rank", "text_key").agg(F.collect_set("line").alias("gone"))
+    again = prints.groupBy("gram").count().where("count > 1")
+    runs = settle(_runs(lines.join(prints.join(again, "gram", "left_semi").select(text).distinct(), text, "left_semi")))
+    place = F.struct(*text, "at")
+    first = runs.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    later = runs.join(first, "gram").where(place != F.col("first"))
+    gone = later.select(*text, F.explode(F.sequence("head", "tail")).alias("line")).distinct()
+    # Blank lines within a run are not among the lines.
+    return gone.join(lines, [*text, "line"], "left_semi").groupBy(text).agg(F.collect_set("line").alias("gone"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from snoutline.llm.common import read
-from snoutline.llm.line_dedup import drop_repeated_lines
+from snoutline.llm.line_dedup import drop_repeated_lines, repeated_lines
 from snoutline.llm.ngram_join import near_duplicates, one_per_class, runs_needed
 from snoutline.operators.components import connected_components
 
@@ -106,6 +106,42 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_passage_goes_where_an_earlier_text_holds_only_its_header(spark):
+    header, notice = " ".join(f"h{i}" for i in range(30)), " ".join(f"n{i}" for i in range(20))
+    rows = [(1, f"{header}\nfirst"), (2, f"{header}\n{notice}\nsecond"), (3, f"third\n{header}\n{notice}\nend")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"{notice}\nsecond", 1), 3: ("third\nend", 2)}
+
+
+def runs_seen_before(texts, least):
+    """Text and line of all lines in runs of ``least`` words or more that start further up in the corpus as well."""
+    seen, found = set(), set()
+    for t, lines in enumerate(texts):
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if sum(len(x.split()) for x in run) >= least:
+                    if run in seen:
+                        found |= {(t, k) for k in range(i, j)}
+                    seen.add(run)
+    return found
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    stock = [" ".join(f"s{i}x{j}" for j in range(rng.randrange(1, 30))) for i in range(40)]
+    texts = []
+    for t in range(150):
+        lines = [f"only {t} {i}" for i in range(rng.randrange(4))]
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(stock))
+            lines[rng.randrange(len(lines) + 1) : 0] = stock[at : at + rng.randrange(1, 9)]
+        texts.append(lines)
+    found = repeated_lines(spark.createDataFrame([(t, "\n".join(x)) for t, x in enumerate(texts)], "doc_id long, text string"))
+    gone = {(r["rank"], line) for r in found.collect() for line in r.gone}
+    assert runs_seen_before(texts, 50) <= gone <= runs_seen_before(texts, 25)
+
+
 def test_no_long_line_is_left_twice(spark, tables):
     for part in ("sf0.01", "odd"):
         kept = drop_repeated_lines(read(spark, f"{tables}/{part}", "documents")).select("text").collect()
