@@ -24,20 +24,20 @@ SENTENCES = {
     "as-is": r"(the|this) software is provided as is without warranty of any kind express or implied .*",
     "mit-liability": r"in no event shall the authors or copyright holders be liable for any claim .*",
     "mit-name": r"(this .* is )?(released|licensed|distributed|available) under the (terms of the )?mit license",
-    "isc-grant": r"permission to use copy modify and/or distribute this software for any purpose with or without fee is hereby granted .*",
+    "isc-grant": r"permission to use copy modify and(/or)? distribute this software for any purpose with or without fee is hereby granted .*",
     "isc-disclaimer": r"the software is provided as is and the author disclaims all warranties .*",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*",
     "bsd-source": r"(1 )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": r"(2 )?redistributions in binary form must reproduce the above copyright notice .*",
     "bsd-endorse": r"(3 )?neither the name of .* may be used to endorse or promote products .*",
     "bsd-name": r"(this .* is )?(released|licensed|distributed|available) under the (terms of the )?(?P<version>[23])-clause bsd license",
-    "apache-name": r"(this .* is )?(released|licensed|distributed|available) under the (terms of the )?apache license(,? version)? (?P<version>2\.0)( the license)?",
+    "apache-name": r"((this .* is )?(released|licensed|distributed|available)|.* licenses this file to you) under the (terms of the )?apache license(,? version)? (?P<version>2\.0)( the license)?",
     "apache-comply": r"you may not use this file except in compliance with the license",
-    "gpl-free": r"this program is free software you can redistribute it and/or modify it under the terms of the gnu (?P<family>lesser |affero )?general public license .*version (?P<version>[123](\.\d)?) .*",
+    "gpl-free": r".* is free software you can redistribute it and/or modify it under the terms of the gnu (?P<family>lesser |library |affero )?general public license .*?version (?P<version>[123](\.\d)?)( .*)?",
     "gpl-name": r"(this .* is )?(released|licensed|distributed|available) under the (terms of the )?gnu (?P<family>lesser |affero )?general public license,?( version| v)? ?(?P<version>[123](\.\d)?)",
-    "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty .*",
-    "mpl-name": r"this source code form is subject to the terms of the mozilla public license v (?P<version>2\.0)",
-    "cc-name": r"(this .* is )?(released|licensed|distributed|available) under (a |the )?(cc|creative commons) (?P<family>by(-nc)?(-sa|-nd)?) (?P<version>\d\.\d)( license)?",
+    "gpl-warranty": r".* is distributed in the hope that it will be useful but without any warranty( .*)?",
+    "mpl-name": r"this source code form is subject to the terms of the mozilla public license (v\.?|version) ?(?P<version>2\.0)",
+    "cc-name": r"(this .* is )?(released|licensed|distributed|available) under (a |the )?(cc|creative commons) (?P<family>(by|attribution)(-nc|-noncommercial)?(-sa|-nd|-sharealike|-noderivatives|-noderivs)?) (?P<version>\d\.\d)( international| unported)?( license)?",
     "cc0": r".*(dedicated to|released into) the public domain.*",
     "reserved": r"(copyright .*)?all rights reserved",
 }
@@ -61,18 +61,21 @@ RULES = (
     (("cc0",), "public-domain"),
     (("reserved",), "all-rights-reserved"),
 )
-_SHORT = {"lesser ": "L", "affero ": "A"}
+_SHORT = {"lesser ": "L", "library ": "L", "affero ": "A"}
+_CC_PARTS = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd", "noderivs": "nd"}
 
 _PATTERNS = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 #: Every known sentence holds one of these, so that other texts need no splitting.
 _SIGNS = ("licen", "permi", "warrant", "redistribut", "rights reserved", "public domain", "be liable")
-#: A sentence ends at an empty line, or at a full stop, semicolon, exclamation or question mark before white space.
-_END = re.compile(r"(?<=[.;!?])\s+|\n\s*\n")
+#: Semicolons and full stops inside notices, which do not end them: before these words, and in "v. 2.0".
+_INSIDE = r"(?<=;) (?:you can redistribute|(?:either )?version \d|without even)|(?<=\bv\.) \d".replace(" ", r"\s+(?:[#*;/]+\s+)?")
+#: A sentence ends at a line without words, or at a full stop, semicolon, exclamation or question mark before white space.
+_END = re.compile(rf"(?<=[.;!?])(?!{_INSIDE})\s+|\n[\s#*;/]*\n", re.IGNORECASE)
 
 
 def normalise(sentence: str) -> str:
     """Lower case, without quotes, brackets, comment signs and outer punctuation, in single spaces."""
-    text = re.sub(r"[\"'“”‘’()\[\]:,]|(?m:^\s*(?:[#*;]|//)+)", " ", sentence.lower())
+    text = re.sub(r"[\"'“”‘’()\[\]:;,]|(?m:^\s*(?:[#*;]|//)+)", " ", sentence.lower())
     return " ".join(text.split()).strip(" .;!?*#/-")
 
 
@@ -102,7 +105,8 @@ def recognise(text: str | None) -> list[dict]:
         names = tuple(i[0] for i in ids[at:])
         rule, licence = next(((r, name) for r, name in RULES if names[: len(r)] == r), ((names[0],), "unknown"))
         parts = {k: v for i in ids[at : at + len(rule)] for k, v in i[1].items()}
-        parts["family"] = _SHORT.get(parts.get("family", ""), parts.get("family", "").upper())
+        family = parts.get("family", "")
+        parts["family"] = _SHORT.get(family) or "-".join(_CC_PARTS.get(x, x) for x in family.split("-")).upper()
         out.append({"licence": licence.format(**parts), "start": ids[at][2], "end": ids[at + len(rule) - 1][3]})
         at += len(rule)
     return out
