@@ -22,7 +22,7 @@ from snoutline.llm.words import find_words, hash_spans, mix, slices, text_bytes
 from snoutline.session import ship_package
 
 #: Most documents the linear model is fitted on; those that annotators have seen come first.
-TRAIN_DOCS = 8_000
+TRAIN_DOCS = 12_000
 BITS = 20
 #: Bytes of text a task works on at a time.
 PIECE = 1 << 19

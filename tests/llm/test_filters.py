@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snoutline.llm import language_id, licenses, pii, quality_classifier, quality_rules
@@ -56,6 +57,16 @@ def test_classifier_on_held_out_labels(spark, tables):
     assert sum(toxic) <= 0.2 * len(toxic)
 
 
+def test_classifier_learns_from_the_last_of_many_labelled_documents(spark):
+    # Made-up texts: "grumbleworth" stands for an insult that no word list has. Only documents that come late in the sample hold it.
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id")))
+    rows = spark.range(12_000).withColumnRenamed("id", "doc_id").withColumn("toxic", ((place > 8_000) & (place % 4 == 0)).cast("int"))
+    docs = rows.select("doc_id", F.concat(F.lit("notes of day "), "doc_id", F.when(F.col("toxic") == 1, " grumbleworth").otherwise(" so far")).alias("text"))
+    weights = quality_classifier.fit(docs, rows.select("doc_id", F.lit(1).alias("quality"), "toxic"))
+    new = spark.createDataFrame([("notes of today grumbleworth",), ("notes of today so far",)], "text string")
+    assert [r.accepted for r in quality_classifier.classify(new, weights).collect()] == [False, True]
+
+
 def test_classifier_without_labels_and_on_odd_rows(spark):
     clean = [(i, f"this is the {i}th report of a quiet day and that was all of it", None) for i in range(200)]
     rude = [(300 + i, f"this is the {i}th time that stupid loser of a neighbour wrote", None) for i in range(30)]
