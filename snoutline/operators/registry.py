@@ -1,19 +1,19 @@
 """The report registry and the search-then-register step of the matching service.
 
-The registry is one append-only Parquet table, partitioned by ``batch_id`` and
-``side``. Each row holds a report's embedding as received with its norm (the
+The registry holds a report's embedding as received with its norm (the
 unit vector is formed where it is used), its arrival ordinal within
 its side, the names of its stored images and its contact details, all in one
-keyed row. A batch of new reports is processed as:
+keyed row. It is kept by batch and side in a table whose files can be
+replaced while others read (``sources/versions.py``). A batch of new reports is processed as:
 
 1. drop replays of reports already registered by an earlier batch;
 2. quarantine reports whose embedding cannot be searched;
-3. register the rest in the batch's own partition (overwriting it, so a retried
+3. register the rest as the batch's own part (a retried
    batch replaces its earlier attempt instead of adding to it);
 4. search each new report against the registry rows that arrived before it;
-5. write the batch's matches to its own partition of the match table.
+5. store the batch's matches in the same way.
 
-Reads of earlier state only look at partitions with a smaller ``batch_id``, so
+Reads of earlier state only look at batches with a smaller number, so
 re-running a batch sees exactly what its first attempt saw.
 """
 
@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from snoutline.operators.matching import above_threshold, attach_contacts, opposite_side_top_k
 from snoutline.operators.positions import ordered_positions
 from snoutline.functions.columns import l2_norm, scale_to_unit
-from snoutline.operators.reports import EMBEDDING_DIM, side_of, split_reports
+from snoutline.operators.reports import EMBEDDING_DIM, check_reports, side_of
+from snoutline.session import work_root
+from snoutline.sources.versions import VersionedTable
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -67,6 +69,14 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+PHOTO_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -94,27 +104,31 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 
 @dataclass(frozen=True)
 class ReportStore:
-    """Folder layout of one registry: the registry, its matches and its quarantine."""
+    """Folder layout of one registry: the registry, its matches, its photos and its quarantine."""
 
     root: str
 
     @property
-    def registry_path(self) -> str:
-        return f"{self.root}/registry"
+    def reports(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/registry", REGISTRY_SCHEMA, ("side",))
 
     @property
-    def matches_path(self) -> str:
-        return f"{self.root}/matches"
+    def found(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/matches", MATCH_SCHEMA)
+
+    @property
+    def photos(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/photos", PHOTO_SCHEMA)
 
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
     def registry(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.registry_path, REGISTRY_SCHEMA)
+        return self.reports.read(spark)
 
     def matches(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.matches_path, MATCH_SCHEMA)
+        return self.found.read(spark)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
@@ -161,7 +175,7 @@ def register_report_batch(
 
     Returns the quarantine counts per reason, observed while the batch's quarantine partition was written.
     """
-    prior = store.registry(spark).where(F.col("batch_id") < batch_id)
+    prior = store.reports.before(spark, batch_id)
     # Replays: find which of the batch's ids are registered already. The batch's
     # ids are the small side, which the planner sizes from the batch's files and
     # broadcasts, so the registry's id column is only scanned.
@@ -169,20 +183,21 @@ def register_report_batch(
     seen = prior.select("report_id").join(batch_ids, "report_id", "left_semi")
     fresh = reports.join(seen, "report_id", "left_anti")
     observed = Observation()
-    good, bad = split_reports(fresh, dim, observation=observed)
-
+    # The registry keeps each embedding as received plus its norm; unit vectors are
+    # formed inside the search tasks, so storage and shuffles carry float32 values.
+    # The checked batch is stored once, and both writes read it from there.
+    work_root(spark)
+    checked = check_reports(fresh, dim, observation=observed).withColumn("norm", l2_norm("embedding")).withColumn("side", side_of("status")).checkpoint()
     _overwrite_partitions(
-        bad.select("report_id", "reason", F.lit(batch_id).cast("long").alias("batch_id")),
+        checked.where("reason IS NOT NULL").select("report_id", "reason", F.lit(batch_id).cast("long").alias("batch_id")),
         store.quarantine_path,
         ["batch_id"],
     )
-    # The registry keeps each embedding as received plus its norm; unit vectors are
-    # formed inside the search tasks, so storage and shuffles carry float32 values.
-    new = good.withColumn("norm", l2_norm("embedding")).withColumn("side", side_of("status"))
-    _overwrite_partitions(registry_rows(new, prior, batch_id), store.registry_path, ["batch_id", "side"])
+    store.reports.put(spark, registry_rows(checked.where("reason IS NULL"), prior, batch_id), batch_id)
     metrics = observed.get
     return {reason: int(metrics[reason]) for reason in ("null_embedding", "wrong_dimension", "non_finite")}
 
+
 def process_report_batch(
     spark: SparkSession,
     reports: DataFrame,
@@ -199,7 +214,7 @@ def process_report_batch(
     quarantine partition was written.
     """
     counts_by_reason = register_report_batch(spark, reports, batch_id, store, dim)
-    registered = store.registry(spark).where(F.col("batch_id") <= batch_id)
+    registered = store.reports.before(spark, batch_id + 1).where("embedding IS NOT NULL")
     queries = registered.where(F.col("batch_id") == batch_id)
     counts = registered.groupBy("side", (F.col("batch_id") == batch_id).alias("current")).count().collect()
     q_sizes = {r["side"]: int(r["count"]) for r in counts if r["current"]}
@@ -214,7 +229,5 @@ def process_report_batch(
     above_threshold(pairs, threshold).write.mode("overwrite").parquet(pairs_path)
     found = spark.read.schema(pairs.schema).parquet(pairs_path)
     matches = attach_contacts(found, registered, keyed=True)
-    _overwrite_partitions(
-        matches.withColumn("batch_id", F.lit(batch_id).cast("long")), store.matches_path, ["batch_id"]
-    )
+    store.found.put(spark, matches.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
     return counts_by_reason

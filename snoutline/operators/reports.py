@@ -49,23 +49,27 @@ def embedding_problem(embedding: str | Column, dim: int = EMBEDDING_DIM) -> Colu
     )
 
 
-def split_reports(
-    reports: DataFrame, dim: int = EMBEDDING_DIM, observation: Observation | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Distinct reports split into (searchable, quarantined with ``reason``).
+def check_reports(reports: DataFrame, dim: int = EMBEDDING_DIM, observation: Observation | None = None) -> DataFrame:
+    """Distinct reports with ``reason``: why the embedding cannot be searched, or null.
 
-    The quarantine counts per reason are attached as an observed metric (to
+    The counts per reason are attached as an observed metric (to
     ``observation`` when given, else under the name ``report_quarantine``), so a
     job reads them from its first action without another pass.
     """
-    flagged = distinct_reports(reports).withColumn("reason", embedding_problem("embedding", dim))
-    flagged = flagged.observe(
+    return distinct_reports(reports).withColumn("reason", embedding_problem("embedding", dim)).observe(
         observation if observation is not None else "report_quarantine",
         F.count(F.when(F.col("reason") == "null_embedding", 1)).alias("null_embedding"),
         F.count(F.when(F.col("reason") == "wrong_dimension", 1)).alias("wrong_dimension"),
         F.count(F.when(F.col("reason") == "non_finite", 1)).alias("non_finite"),
         F.count(F.lit(1)).alias("reports"),
     )
+
+
+def split_reports(
+    reports: DataFrame, dim: int = EMBEDDING_DIM, observation: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Distinct reports split into (searchable, quarantined with ``reason``); see ``check_reports``."""
+    flagged = check_reports(reports, dim, observation)
     good = flagged.where(F.col("reason").isNull()).drop("reason")
     bad = flagged.where(F.col("reason").isNotNull())
     return good, bad

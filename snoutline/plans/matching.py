@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snoutline.functions.columns import l2_norm
 from snoutline.operators import reports as rep
+from snoutline.operators.erasure import erase_reporters
 from snoutline.operators.matching import (
     answer_reports,
     approx_match_reports,
@@ -26,6 +27,8 @@ from snoutline.session import new_work_dir
 from snoutline.sources.tables import read_table
 
 K = 5
+#: Rows in a full registry file, about half a gigabyte.
+ROWS_PER_FILE = 100_000
 THRESHOLD = 0.7
 
 
@@ -50,11 +53,34 @@ def register_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The registry built from the reports table: side, ordinal, image names, unit embedding."""
     store = ReportStore(new_work_dir(spark, "report-store"))
     register_report_batch(spark, read_table(spark, folder, "reports"), 0, store)
+    return stored_registry(store, spark)
+
+
+def stored_registry(store: ReportStore, spark: SparkSession) -> DataFrame:
+    """The registry as other systems read it: unit embeddings, without batches."""
     return unit_registry(store.registry(spark)).select(
         "report_id", "seq", "side", "ordinal", "original_path", "bounded_path", "name", "email", "phone", "embedding"
     )
 
 
+def compact_registry(spark: SparkSession, store: ReportStore, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Merge the registry's small files, delete those they replace, and return the registry."""
+    store.reports.compact(spark, rows_per_file)
+    store.reports.drop_replaced(spark)
+    return stored_registry(store, spark)
+
+
+def erase_reporters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Register and match all reports, store their photos, then erase everyone who asked for it; return what is left."""
+    store = run_matching_batch(spark, folder)
+    photos = read_table(spark, folder, "report_photos").select("path", "length", "content", F.lit(0).cast("long").alias("batch_id"))
+    store.photos.put(spark, photos, 0)
+    erase_reporters(spark, store, read_table(spark, folder, "erasure_requests"))
+    return stored_registry(store, spark).select(
+        "report_id", "side", "ordinal", F.col("original_path").isNull().alias("erased"), "name", "email", "phone", "original_path", "bounded_path", "embedding"
+    )
+
+
 def knn_cosine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact cosine top 5 from every valid lost report to all valid found reports."""
     good, _ = rep.split_reports(read_table(spark, folder, "reports"))
@@ -204,3 +230,17 @@ SELECT report_id, seq, side, ordinal,
        name, email, phone, embedding
 FROM (SELECT *, (row_number() OVER (PARTITION BY side ORDER BY seq, report_id) - 1)::BIGINT AS ordinal FROM u)
 """
+
+ERASED_REGISTRY_SQL = f"""
+WITH r AS ({REGISTRY_SQL}),
+e AS (SELECT DISTINCT lower(trim(email)) AS email FROM erasure_requests WHERE trim(email) <> ''),
+p AS (SELECT DISTINCT regexp_replace(phone, '[^0-9]', '', 'g') AS phone FROM erasure_requests
+      WHERE regexp_replace(phone, '[^0-9]', '', 'g') <> ''),
+f AS (SELECT *, coalesce(lower(trim(email)) IN (SELECT email FROM e), false)
+             OR coalesce(regexp_replace(phone, '[^0-9]', '', 'g') IN (SELECT phone FROM p), false) AS erased FROM r)
+SELECT report_id, side, ordinal, erased,
+       CASE WHEN NOT erased THEN name END AS name, CASE WHEN NOT erased THEN email END AS email,
+       CASE WHEN NOT erased THEN phone END AS phone, CASE WHEN NOT erased THEN original_path END AS original_path,
+       CASE WHEN NOT erased THEN bounded_path END AS bounded_path, CASE WHEN NOT erased THEN embedding END AS embedding
+FROM f
+"""

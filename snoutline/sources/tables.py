@@ -49,6 +49,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sync_listings": _schema(
         ("listed_at", _TS), ("side", _S), ("path", _S), ("mtime", _TS), ("size", _L),
     ),
+    "erasure_requests": _schema(("request_id", _L), ("email", _S), ("phone", _S)),
     "report_photos": _schema(("path", _S), ("length", _L), ("content", T.BinaryType())),
     "shelter_exports": _schema(
         ("path", _S), ("modification_time", _TS), ("length", _L), ("content", T.BinaryType()),
