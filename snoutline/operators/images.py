@@ -16,14 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snoutline.functions.columns import is_whole_image
-from snoutline.session import new_work_dir, ship_package
+from snoutline.session import new_work_dir, ship_package, work_root
 from snoutline.sources.files import commit_files, filesystem_for, qualified
+from snoutline.sources.versions import VersionedTable
 
 UNDECODABLE = "undecodable"
 MAX_ROWS_PER_BATCH = 256
 MAX_BYTES_PER_BATCH = 64 << 20
+#: Images whose names (some 200 bytes each) go to every task; beyond that, names and pixels are shuffled.
+MAX_BROADCAST_NAMES = 200_000
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -93,21 +97,74 @@ def _load_images(spark, root: str, glob: str | None = None) -> DataFrame:
     )
 
 
-def _open_images(images: DataFrame) -> DataFrame:
-    """``canonical_name, height, width, channels, raw`` of every row of ``canonical_name, content``; null where it does not decode.
+def pixel_store(spark) -> VersionedTable:
+    """The pixels of every file content that this application has decoded, by digest; without pixels if it does not decode."""
+    schema = T.StructType(
+        [
+            T.StructField("digest", T.StringType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("data", T.BinaryType()),
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
+    return VersionedTable(f"{work_root(spark)}/decoded-images-{spark.sparkContext.applicationId}", schema)
+
 
-    Spark's ``image`` source reads files, so contents are first stored once each, named by their digest, in
-    the work folder.
+def _decode_into_store(contents: DataFrame, missing: DataFrame) -> None:
+    """Decode the contents (``digest, content``) named by ``missing`` and add them to the store.
+
+    Spark's ``image`` source reads files, so these contents are written to files, which go once they are decoded.
     """
-    spark = images.sparkSession
-    folder = qualified(spark, new_work_dir(spark, "images"))
-    named = images.select("canonical_name", "content", F.sha2("content", 256).alias("file_name"))
+    spark = contents.sparkSession
+    store, folder = pixel_store(spark), qualified(spark, new_work_dir(spark, "images"))
     fs, path = filesystem_for(folder)
     fs.create_dir(path, recursive=True)
-    commit_files(named.where(is_whole_image("content")), folder, "file_name", "content", named_by_content=True)
-    # Files are far smaller than their pixels, so their size must not make the planner broadcast the pixels.
-    pixels = _load_images(spark, folder).hint("merge")
-    return named.select("canonical_name", "file_name").join(pixels, "file_name", "left").drop("file_name")
+    wanted = contents.join(missing, "digest", "left_semi").where(is_whole_image("content"))
+    commit_files(wanted, folder, "digest", "content", named_by_content=True)
+    batch = max((p.last for p in store.parts(spark)), default=-1) + 1
+    rgb = _map_rows(_load_images(spark, folder).withColumnRenamed("file_name", "canonical_name"), _to_rgb, _DECODED, _DECODED_COLUMNS)
+    rgb = rgb.select(F.col("canonical_name").alias("digest"), "height", "width", "data", F.lit(batch).cast("long").alias("batch_id"))
+    store.put(spark, rgb, batch)
+    unreadable = missing.join(store.read(spark).select("digest"), "digest", "left_anti")
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("height", "int"), ("width", "int"), ("data", "binary"))]
+    store.put(spark, unreadable.select("digest", *nothing, F.lit(batch + 1).cast("long").alias("batch_id")), batch + 1)
+    fs.delete_dir(path)
+
+
+def open_images(images: DataFrame) -> DataFrame:
+    """``images`` with ``height`` and ``width`` (null where it does not decode) instead of ``content``.
+
+    Each content is decoded once, whatever its name and however many jobs use it. The result is stored and small: join to it what
+    belongs to an image, then add the pixels with ``with_pixels``.
+    """
+    ship_package(images.sparkSession)
+    store = pixel_store(images.sparkSession)
+    digest = F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("digest")
+    names = images.select(*(c for c in images.columns if c != "content"), digest)
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return rows.join(store.read(images.sparkSession).select("digest", "height", "width", "batch_id"), "digest", "left").checkpoint()
+
+    found = measured(names)
+    missing = found.where("batch_id IS NULL").select("digest").distinct().checkpoint()
+    if missing.isEmpty():
+        return found
+    _decode_into_store(images.select("content", digest), missing)
+    return measured(found.drop("height", "width", "batch_id"))
+
+
+def with_pixels(opened: DataFrame) -> DataFrame:
+    """Rows of ``open_images`` with ``data`` (row-major RGB) and ``error``; other columns stay."""
+    spark = opened.sparkSession
+    store = pixel_store(spark)
+    counts = {r.batch_id: r["count"] for r in opened.groupBy("batch_id").count().collect()}
+    parts = [p for p in store.parts(spark) if p.first in counts]
+    pixels = store.read(spark, parts).select("digest", "data")
+    # Names are small, pixels are not, whatever the size of their compressed files: move the names if their number allows.
+    names = F.broadcast(opened) if sum(counts.values()) <= MAX_BROADCAST_NAMES else opened
+    found = names.join(pixels if sum(counts.values()) <= MAX_BROADCAST_NAMES else pixels.hint("merge"), "digest")
+    return found.withColumn("error", F.when(F.col("height").isNull(), F.lit(UNDECODABLE))).drop("digest", "batch_id")
 
 
 def decode_images(images: DataFrame) -> DataFrame:
@@ -116,13 +173,13 @@ def decode_images(images: DataFrame) -> DataFrame:
     Files that cannot be decoded, empty or truncated ones included, keep their
     name with null pixels and ``error = 'undecodable'``.
     """
-    return _map_rows(_open_images(images), _to_rgb, _DECODED, _DECODED_COLUMNS)
+    return with_pixels(open_images(images.select("canonical_name", "content"))).select("canonical_name", "height", "width", "data", "error")
 
 
 def image_sizes(images: DataFrame) -> DataFrame:
-    """``canonical_name, height, width, error`` as in ``decode_images``, without the pixels."""
+    """``canonical_name, height, width, error`` as in ``decode_images``, without reading pixels."""
     error = F.when(F.col("height").isNull(), F.lit(UNDECODABLE)).alias("error")
-    return _open_images(images).select("canonical_name", "height", "width", error)
+    return open_images(images.select("canonical_name", "content")).select("canonical_name", "height", "width", error)
 
 
 def scan_image_files(spark, root: str, glob: str | None = None) -> DataFrame:
@@ -171,18 +228,18 @@ def crop_box(img: np.ndarray, x0: int, y0: int, x1: int, y1: int) -> np.ndarray:
     return out
 
 
-def _crop(row: dict) -> dict | None:
+def _crop(row: dict) -> dict:
     side = row["side"]
     square = np.frombuffer(row["data"], dtype=np.uint8).reshape(side, side, 3)
-    crop = crop_box(square, row["x0"], row["y0"], row["x1"], row["y1"])
-    if max(crop.shape[0], crop.shape[1]) == 0:
-        return None
-    padded = pad_to_square(crop)
+    padded = pad_to_square(crop_box(square, row["x0"], row["y0"], row["x1"], row["y1"]))
     return {"canonical_name": row["canonical_name"], "side": padded.shape[0], "data": padded.tobytes()}
 
 
 def crop_to_annotation(padded: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Crop each padded image to its pixel box (joined by stem), then pad the crop to a square."""
+    """Crop each padded image to its pixel box (joined by stem), then pad the crop to a square.
+
+    Images without a box are left out; a box without width and height gives an image without pixels.
+    """
     joined = padded.withColumn("stem", F.substring_index("canonical_name", ".", 1)).join(
         boxes.select("stem", "x0", "y0", "x1", "y1"), "stem", "inner"
     )
@@ -284,6 +341,40 @@ def resize_images(squares: DataFrame, size: int = 224, kernel: str = "lanczos")
     return _map_rows(squares.select("canonical_name", "side", "data"), run, _SQUARE, "canonical_name string, side int, data binary")
 
 
+def square_variants(decoded: DataFrame, size: int | None = None, kernel: str = "lanczos") -> DataFrame:
+    """Both variants of each image in one pass: ``images``, the padded square, and ``cropped``, the padded crop to its box.
+
+    ``decoded`` holds ``height, width, data``, the pixel box ``x0, y0, x1, y1`` on the padded square (null: no crop) and any other
+    columns, which both rows keep. Adds ``variant, side, data``. With ``size``, squares are stretched to it and empty
+    crops are left out. Images that did not decode give no rows.
+    """
+    ship_package(decoded.sparkSession)
+    box, pixels = ("x0", "y0", "x1", "y1"), ("height", "width", "data", "error", "side", "variant")
+    kept = [f for f in decoded.schema.fields if f.name not in (*box, *pixels)]
+
+    def squares(row: dict) -> Iterator[dict]:
+        own = {f.name: row[f.name] for f in kept}
+        padded = pad_to_square(_pixels(row))
+        found = [("images", padded)]
+        if row["x0"] is not None:
+            found.append(("cropped", pad_to_square(crop_box(padded, *(row[c] for c in box)))))
+        for variant, square in found:
+            if size is not None:
+                if not len(square):
+                    continue
+                square = resample(square, size, size, kernel)
+            yield own | {"variant": variant, "side": len(square), "data": square.tobytes()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = [batch.schema.field(f.name) for f in kept]
+            schema = pa.schema([*fields, ("variant", pa.string()), ("side", pa.int32()), ("data", pa.binary())])
+            yield from _emit((out for row in _rows([batch]) for out in squares(row)), schema)
+
+    schema = T.StructType([*kept, T.StructField("variant", T.StringType()), T.StructField("side", T.IntegerType()), T.StructField("data", T.BinaryType())])
+    return decoded.where("data IS NOT NULL").select(*(f.name for f in kept), "height", "width", "data", *box).mapInArrow(run, schema)
+
+
 def letterbox_images(decoded: DataFrame, size: int = 224, kernel: str = "bilinear") -> DataFrame:
     """Resize to fit ``size x size`` keeping the aspect ratio, then centre-pad with black."""
 
