@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snoutline.functions.columns import base_name, last_extension, parent_dir_name
 from snoutline.operators.positions import ordered_positions
+from snoutline.session import small_side, work_root
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg")
 
@@ -106,11 +107,15 @@ def pool_sources(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     A canonical name reached by more than one path is ambiguous, so every file
     with that name goes to ``collisions`` (with ``reason = 'name_collision'``).
     """
-    named = name_pooled_files(files)
-    paths = named.groupBy("canonical_name").agg(F.count(F.lit(1)).alias("_paths"))
-    counted = named.join(paths, "canonical_name")
-    kept = counted.where(F.col("_paths") == 1).drop("_paths")
-    collisions = counted.where(F.col("_paths") > 1).drop("_paths").withColumn("reason", F.lit("name_collision"))
+    named = name_pooled_files(files).where("canonical_name IS NOT NULL")
+    taken = named.groupBy("canonical_name").count().where("count > 1").select("canonical_name")
+    if "content" in files.columns:
+        # Names are settled first, so that file contents need not be shuffled to meet the colliding ones.
+        work_root(files.sparkSession)
+        taken = taken.checkpoint()
+        taken = small_side(taken, taken.count())
+    kept = named.join(taken, "canonical_name", "left_anti")
+    collisions = named.join(taken, "canonical_name", "left_semi").withColumn("reason", F.lit("name_collision"))
     return kept, collisions
 
 

@@ -42,7 +42,7 @@ def stream_changed_files_job(spark: SparkSession, folder: str) -> DataFrame:
     stream carries on.
     """
     work = new_work_dir(spark, "mirror-stream")
-    job = sync_streaming.MirrorJob(f"{work}/state", sync_streaming.file_copier(f"{work}/remote", f"{work}/local"))
+    job = sync_streaming.MirrorJob(f"{work}/state", sync_streaming.file_copier(spark, f"{work}/remote", f"{work}/local"))
     stream = sync_streaming.listing_stream(spark, *landing(spark, folder, "sync_listings"))
     query = sync_streaming.start_mirror(stream, job, f"{work}/checkpoint")
     query.awaitTermination()

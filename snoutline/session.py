@@ -68,19 +68,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-#: Largest row count a join side may have to be broadcast on a known count.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Bytes that a join side may have to be broadcast on a known count.
+BROADCAST_BYTES = 64 << 20
 
 
-def small_side(df, known_rows: int | None, limit: int = BROADCAST_ROW_LIMIT):
-    """Mark ``df`` for broadcast only when its row count is known and within ``limit``.
+def small_side(df, known_rows: int | None, row_bytes: int = 200):
+    """Mark ``df`` for broadcast only when its row count is known and it has at most 64 MB, at ``row_bytes`` a row.
 
     Otherwise the join strategy is left to adaptive execution, which broadcasts
     a side only after measuring it at run time and shuffles both sides beyond that.
     """
     from pyspark.sql import functions as F
 
-    if known_rows is not None and known_rows <= limit:
+    if known_rows is not None and known_rows * row_bytes <= BROADCAST_BYTES:
         return F.broadcast(df)
     return df
 

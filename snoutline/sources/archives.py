@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snoutline.session import ship_package
+from snoutline.session import ship_package, small_side, work_root
 
-ARCHIVE_SUFFIXES = (".tar", ".zip", ".tar.gz")
+UNREADABLE = "unreadable_archive"
+MAX_BATCH_BYTES = 16 << 20
 
 _OUT = pa.schema(
     [
@@ -37,60 +38,64 @@ def unsafe_member(name: str) -> bool:
     return name.startswith("/") or ".." in name.replace("\\", "/").split("/")
 
 
-def _members(path: str, content: bytes) -> list[tuple[str, bytes]]:
+def _members(path: str, content: bytes) -> Iterator[tuple[str, bytes]]:
     blob = io.BytesIO(content)
-    out = []
     if path.endswith(".zip"):
         with zipfile.ZipFile(blob) as z:
             for info in z.infolist():
                 if not info.is_dir():
-                    out.append((info.filename, z.read(info)))
+                    yield info.filename, z.read(info)
     else:
         mode = "r:gz" if path.endswith(".tar.gz") else "r:"
         with tarfile.open(fileobj=blob, mode=mode) as t:
-            for info in t.getmembers():
+            for info in t:
                 if info.isfile():
                     data = t.extractfile(info).read()
                     if len(data) != info.size:
                         raise tarfile.ReadError("short member")
-                    out.append((info.name, data))
+                    yield info.name, data
             # The reader takes a damaged header for the end, but a whole archive ends with a block of zeros.
             t.fileobj.seek(t.offset)
             if any(t.fileobj.read(tarfile.BLOCKSIZE) or b"x"):
                 raise tarfile.ReadError("no end of archive after the last member")
-    return out
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members as they are read, some megabytes at a time, and a row with a reason where an archive breaks off."""
     for batch in batches:
-        rows = []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            rows, held = [], 0
             try:
-                members = _members(path, content or b"")
+                for name, data in _members(path, content or b""):
+                    if unsafe_member(name):
+                        rows.append({"archive": path, "member": name, "reason": "unsafe_member"})
+                        continue
+                    rows.append({"archive": path, "member": name, "length": len(data), "content": data})
+                    held += len(data)
+                    if held >= MAX_BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_OUT)
+                        rows, held = [], 0
             except Exception as exc:
-                rows.append({"archive": path, "member": None, "length": None, "content": None,
-                             "reason": f"unreadable_archive: {type(exc).__name__}"})
-                continue
-            for name, data in members:
-                if unsafe_member(name):
-                    rows.append({"archive": path, "member": name, "length": None, "content": None, "reason": "unsafe_member"})
-                else:
-                    rows.append({"archive": path, "member": name, "length": len(data), "content": data, "reason": None})
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=_OUT)
+                rows.append({"archive": path, "reason": f"{UNREADABLE}: {type(exc).__name__}"})
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=_OUT)
 
 
 def extract_archives(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(members, quarantine)`` from the archive rows of a ``path, content`` file table.
 
     ``members``: ``archive, member, length, content``; ``quarantine``:
-    ``archive, member, reason``. Rows that are not archives give nothing.
+    ``archive, member, reason``. Rows that are not archives give nothing. Archives are unpacked once, into the work folder.
     """
     ship_package(files.sparkSession)
-    archives = files.where(F.lower(F.col("path")).isNotNull() & F.col("path").rlike(r"\.(tar|zip|tar\.gz)$"))
+    work_root(files.sparkSession)
+    archives = files.where(F.col("path").rlike(r"\.(tar|zip|tar\.gz)$"))
     unpacked = archives.select("path", "content").mapInArrow(
         _unpack, "archive string, member string, length long, content binary, reason string"
-    )
-    members = unpacked.where(F.col("reason").isNull()).drop("reason")
-    quarantine = unpacked.where(F.col("reason").isNotNull()).select("archive", "member", "reason")
-    return members, quarantine
+    ).checkpoint()
+    broken = unpacked.where(F.col("reason").startswith(UNREADABLE)).select("archive").distinct()
+    # What came out of an archive before it broke off does not count.
+    whole = unpacked.join(small_side(broken, broken.count()), "archive", "left_anti")
+    members = whole.where(F.col("reason").isNull()).drop("reason")
+    quarantine = whole.unionByName(unpacked.where(F.col("reason").startswith(UNREADABLE))).where(F.col("reason").isNotNull())
+    return members, quarantine.select("archive", "member", "reason")

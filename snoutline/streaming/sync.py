@@ -6,10 +6,11 @@ micro-batches, but all of them arrive before any row of the next poll. So a
 poll is complete once a row of a later poll has been seen, and the final poll
 is complete when the stream ends (``flush``).
 
-Every batch stages its rows in its own partition of a staging table (a replayed
-batch overwrites its partition), then decides the changed files of every poll
+Every batch stages its rows by poll (a replayed
+batch overwrites its own partitions), then decides the changed files of every poll
 that has become complete, writing each poll's copy actions to that poll's
-partition of the action table. Copies run in the executors; a failed copy is
+partition of the action table. Which polls were seen and decided is kept in two
+tables of a few rows, so a batch reads only listings that wait for a decision. Copies run in the executors; a failed copy is
 recorded with its error and the stream goes on. Deciding a poll twice writes
 the same partition again, so replays and restarts add nothing.
 """
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snoutline.operators.registry import read_or_empty
 from snoutline.operators.sync import changed_files
 from snoutline.session import ship_package
+from snoutline.sources.files import filesystem_for, qualified
 from snoutline.sources.tables import SCHEMAS
 
 STAGED_SCHEMA = T.StructType([*SCHEMAS["sync_listings"].fields, T.StructField("batch_id", T.LongType())])
@@ -41,15 +43,22 @@ ACTION_SCHEMA = T.StructType(
         T.StructField("listed_at", T.TimestampNTZType()),
     ]
 )
+POLL_SCHEMA = T.StructType([T.StructField("listed_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
 
 
-def file_copier(remote_root: str, local_root: str) -> Callable[[str], str | None]:
-    """Copy ``remote_root/path`` to ``local_root/path`` with ``pyarrow.fs``; returns an error text or None."""
+def _put_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write rows so that a retried batch replaces what it wrote before."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def file_copier(spark: SparkSession, remote_root: str, local_root: str) -> Callable[[str], str | None]:
+    """Copy ``remote_root/path`` to ``local_root/path``, on the file systems where Spark finds them; returns an error text or None."""
+    remote_root, local_root = qualified(spark, remote_root), qualified(spark, local_root)
 
     def copy(path: str) -> str | None:
         try:
-            src_fs, src = pafs.FileSystem.from_uri(remote_root) if "://" in remote_root else (pafs.LocalFileSystem(), remote_root)
-            dst_fs, dst = pafs.FileSystem.from_uri(local_root) if "://" in local_root else (pafs.LocalFileSystem(), local_root)
+            src_fs, src = filesystem_for(remote_root)
+            dst_fs, dst = filesystem_for(local_root)
             target = f"{dst}/{path}"
             dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
             pafs.copy_files(f"{src}/{path}", target, source_filesystem=src_fs, destination_filesystem=dst_fs)
@@ -106,11 +115,14 @@ class MirrorJob:
     def actions(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.actions_path, ACTION_SCHEMA)
 
-    def decide(self, spark: SparkSession, polls: DataFrame) -> None:
-        """Compute, copy and record the changed files of the given complete polls."""
+    def polls(self, spark: SparkSession, name: str) -> DataFrame:
+        """Times of the polls that were ``seen`` or ``decided``: a few rows, kept apart from the listings."""
+        return read_or_empty(spark, f"{self.root}/{name}", POLL_SCHEMA)
+
+    def decide(self, spark: SparkSession, polls: list) -> None:
+        """Compute, copy and record the changed files of the given complete polls; only their listings are read."""
         ship_package(spark)
-        rows = self.staged(spark).join(polls, "listed_at", "left_semi").drop("batch_id")
-        changed = changed_files(rows)
+        changed = changed_files(self.staged(spark).where(F.col("listed_at").isin(polls)).drop("batch_id"))
         if self.copy is None:
             done = changed.withColumn("copied", F.lit(False)).withColumn("error", F.lit("no_copier"))
         else:
@@ -118,42 +130,29 @@ class MirrorJob:
             done = changed.select("path", "remote_mtime", "local_mtime", "listed_at").mapInArrow(
                 lambda it: _copy_batches(it, copy), ACTION_SCHEMA
             )
-        (
-            done.select(*[f.name for f in ACTION_SCHEMA.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("listed_at")
-            .parquet(self.actions_path)
-        )
+        _put_partitions(done.select(*[f.name for f in ACTION_SCHEMA.fields]), self.actions_path, "listed_at")
+        # A poll is decided even when nothing changed in it.
+        decided = spark.createDataFrame([(p, 0) for p in polls], POLL_SCHEMA)
+        decided.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/decided")
+
+    def _open_polls(self, spark: SparkSession) -> list:
+        """Polls with staged listings that are not decided yet, oldest first."""
+        decided = {r.listed_at for r in self.polls(spark, "decided").collect()}
+        return sorted({r.listed_at for r in self.polls(spark, "seen").collect()} - decided - {None})
 
     def process_batch(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.staged_path)
-        )
-        staged = self.staged(spark).where(F.col("batch_id") <= batch_id)
-        latest = staged.agg(F.max("listed_at")).first()[0]
-        if latest is None:
-            return
-        decided = self.actions(spark).select("listed_at").distinct()
-        complete = (
-            staged.where(F.col("listed_at") < F.lit(latest))
-            .select("listed_at")
-            .distinct()
-            .join(decided, "listed_at", "left_anti")
-        )
-        if complete.limit(1).count():
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _put_partitions(rows, self.staged_path, "listed_at", "batch_id")
+        _put_partitions(rows.select("listed_at", "batch_id").distinct(), f"{self.root}/seen", "batch_id")
+        # The newest poll may still be arriving.
+        complete = self._open_polls(spark)[:-1]
+        if complete:
             self.decide(spark, complete)
 
     def flush(self, spark: SparkSession) -> None:
         """Decide every staged poll not decided yet; run when the stream has ended."""
-        pending = self.staged(spark).select("listed_at").distinct().join(
-            self.actions(spark).select("listed_at").distinct(), "listed_at", "left_anti"
-        )
-        if pending.limit(1).count():
+        pending = self._open_polls(spark)
+        if pending:
             self.decide(spark, pending)
 
 

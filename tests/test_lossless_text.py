@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from snoutline.operators.annotations import parse_annotations
 from snoutline.operators.catalog import fill_null_text
 from snoutline.plans.streams import stream_changed_files_job
@@ -10,9 +12,9 @@ from snoutline.sources.manifests import write_split_manifests
 
 
 def test_numbers_have_no_exponent(spark):
-    rows = [(1e7,), (0.0005,), (12.5,), (0.0,), (None,), (-2.5e-7,)]
+    rows = [(1e7,), (0.0005,), (12.5,), (0.0,), (None,), (-2.5e-7,), (1e-19,), (1e20,), (1.2345678901234567e-5,), (-1.2345678901234567e16,), (123456789.125,)]
     found = [r.x for r in fill_null_text(spark.createDataFrame(rows, "x double")).collect()]
-    assert found == ["10000000.0", "0.0005", "12.5", "0.0", "null", "-0.00000025"]
+    assert found == ["10000000.0", "0.0005", "12.5", "0.0", "null", "-0.00000025", f"{1e-19:.19f}", f"{1e20:.1f}", f"{Decimal(repr(1.2345678901234567e-5)):f}", "-12345678901234568.0", "123456789.125"]
 
 
 def test_manifest_labels_come_back_as_they_were(spark, tmp_path):

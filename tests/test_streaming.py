@@ -102,6 +102,8 @@ def test_mirror_stream_equals_changed_files(spark, tables):
     sync_streaming.start_mirror(stream, job, checkpoint).awaitTermination()
     job.flush(spark)
 
+    decided = job.polls(spark, "decided").collect()
+    assert len(decided) == len({r.listed_at for r in decided}) == len(polls)
     got = _sorted_rows(job.actions(spark).select("listed_at", "path", "remote_mtime"))
     want = _sorted_rows(sync.changed_files_job(spark, source).select("listed_at", "path", "remote_mtime"))
     assert got == want
