@@ -10,7 +10,7 @@ from snoutline.session import work_root
 from snoutline.sources.versions import VersionedTable
 
 #: What stays of an erased report, so that others keep their ordinals and file names.
-KEPT_COLUMNS = ("report_id", "seq", "ordinal", "batch_id", "side")
+KEPT_COLUMNS = ("report_id", "seq", "ordinal", "batch_id", "side", "cell")
 
 
 def _email(column: str) -> Column:

@@ -21,16 +21,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snoutline.operators.matching import above_threshold, attach_contacts, opposite_side_top_k
+from snoutline.operators.cells import assign_cells, sample_directions
+from snoutline.operators.matching import above_threshold, attach_contacts, close_matches_in_cells, opposite_side_top_k
 from snoutline.operators.positions import ordered_positions
 from snoutline.functions.columns import l2_norm, scale_to_unit
 from snoutline.operators.reports import EMBEDDING_DIM, check_reports, side_of
 from snoutline.session import work_root
-from snoutline.sources.versions import VersionedTable
+from snoutline.sources.versions import Part, VersionedTable
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -45,6 +47,8 @@ REGISTRY_SCHEMA = T.StructType(
         T.StructField("image_path", T.StringType()),
         T.StructField("embedding", T.ArrayType(T.FloatType())),
         T.StructField("norm", T.DoubleType()),
+        T.StructField("cell", T.IntegerType()),
+        T.StructField("closeness", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("side", T.StringType()),
     ]
@@ -69,6 +73,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+DIRECTION_SCHEMA = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("direction", T.ArrayType(T.DoubleType()))])
 PHOTO_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -104,9 +109,13 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 
 @dataclass(frozen=True)
 class ReportStore:
-    """Folder layout of one registry: the registry, its matches, its photos and its quarantine."""
+    """Folder layout of one registry: the registry, its matches, its photos and its quarantine.
+
+    Once ``cell_rows`` reports arrive at once or are merged, the registry is kept in cells of similar embeddings.
+    """
 
     root: str
+    cell_rows: int = 100_000
 
     @property
     def reports(self) -> VersionedTable:
@@ -130,6 +139,32 @@ class ReportStore:
     def matches(self, spark: SparkSession) -> DataFrame:
         return self.found.read(spark)
 
+    def directions(self, spark: SparkSession) -> np.ndarray | None:
+        """The directions of the registry's cells, fixed once they are chosen; None while it is small."""
+        rows = read_or_empty(spark, f"{self.root}/directions", DIRECTION_SCHEMA).orderBy("cell").collect()
+        return np.array([r.direction for r in rows]) if rows else None
+
+    def choose_directions(self, spark: SparkSession, reports: DataFrame, rows: int) -> np.ndarray | None:
+        """The directions; chosen from ``reports`` if there are none yet and enough of these."""
+        if (known := self.directions(spark)) is not None or rows < self.cell_rows:
+            return known
+        found = sample_directions(reports, rows)
+        if not len(found):
+            return None
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found, 1)], DIRECTION_SCHEMA)
+        table.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/directions")
+        return found
+
+    def compact(self, spark: SparkSession, rows_per_file: int) -> list[Part]:
+        """Merge the registry's small parts, ordered by side and cell, so that searches skip most of them."""
+
+        def in_cells(rows: DataFrame, count: int) -> DataFrame:
+            whole = rows.where("embedding IS NOT NULL")
+            directions = self.choose_directions(spark, whole, count)
+            return assign_cells(whole, directions).unionByName(rows.where("embedding IS NULL"))
+
+        return self.reports.compact(spark, rows_per_file, in_cells, ("cell", "closeness"))
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
 
@@ -162,6 +197,8 @@ def registry_rows(new: DataFrame, prior: DataFrame, batch_id: int) -> DataFrame:
             "image_path",
             "embedding",
             "norm",
+            "cell",
+            "closeness",
             F.lit(batch_id).cast("long").alias("batch_id"),
             "side",
         )
@@ -193,8 +230,10 @@ def register_report_batch(
         store.quarantine_path,
         ["batch_id"],
     )
-    store.reports.put(spark, registry_rows(checked.where("reason IS NULL"), prior, batch_id), batch_id)
     metrics = observed.get
+    good = checked.where("reason IS NULL")
+    good = assign_cells(good, store.choose_directions(spark, good, int(metrics["reports"])))
+    store.reports.put(spark, registry_rows(good, prior, batch_id), batch_id)
     return {reason: int(metrics[reason]) for reason in ("null_embedding", "wrong_dimension", "non_finite")}
 
 
@@ -216,18 +255,27 @@ def process_report_batch(
     counts_by_reason = register_report_batch(spark, reports, batch_id, store, dim)
     registered = store.reports.before(spark, batch_id + 1).where("embedding IS NOT NULL")
     queries = registered.where(F.col("batch_id") == batch_id)
+    directions = store.directions(spark)
+    if directions is None:
+        found = above_threshold(_search_all(registered, batch_id, k, block_rows), threshold)
+    else:
+        found = close_matches_in_cells(queries, registered, directions, k, threshold, block_rows)
+    # The neighbour pairs are stored before contacts are attached, so the search runs once.
+    pairs_path = f"{store.root}/pairs/batch_id={batch_id}"
+    found.write.mode("overwrite").parquet(pairs_path)
+    matches = attach_contacts(spark.read.schema(found.schema).parquet(pairs_path), registered, keyed=True)
+    store.found.put(spark, matches.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+    return counts_by_reason
+
+
+def _search_all(registered: DataFrame, batch_id: int, k: int, block_rows: int) -> DataFrame:
+    """The nearest earlier reports of the other side for each report of the batch, compared with all of them."""
+    queries = registered.where(F.col("batch_id") == batch_id)
     counts = registered.groupBy("side", (F.col("batch_id") == batch_id).alias("current")).count().collect()
     q_sizes = {r["side"]: int(r["count"]) for r in counts if r["current"]}
     c_sizes: dict[str, int] = {}
     for r in counts:
         c_sizes[r["side"]] = c_sizes.get(r["side"], 0) + int(r["count"])
-    pairs = opposite_side_top_k(
+    return opposite_side_top_k(
         queries, registered, k=k, arrival=True, block_rows=block_rows, sizes=(q_sizes, c_sizes), norm="norm"
     )
-    # The neighbour pairs are stored before contacts are attached, so the search runs once.
-    pairs_path = f"{store.root}/pairs/batch_id={batch_id}"
-    above_threshold(pairs, threshold).write.mode("overwrite").parquet(pairs_path)
-    found = spark.read.schema(pairs.schema).parquet(pairs_path)
-    matches = attach_contacts(found, registered, keyed=True)
-    store.found.put(spark, matches.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-    return counts_by_reason

@@ -65,7 +65,7 @@ def stored_registry(store: ReportStore, spark: SparkSession) -> DataFrame:
 
 def compact_registry(spark: SparkSession, store: ReportStore, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Merge the registry's small files, delete those they replace, and return the registry."""
-    store.reports.compact(spark, rows_per_file)
+    store.compact(spark, rows_per_file)
     store.reports.drop_replaced(spark)
     return stored_registry(store, spark)
 

@@ -88,7 +88,7 @@ class VersionedTable:
         """Whether the batch was merged or cleaned since, so that a retry must leave it alone."""
         return any(p.final and p.first <= batch_id <= p.last for p in self.parts(spark))
 
-    def write_parts(self, spark: SparkSession, rows: DataFrame, spans: list[tuple[int, int]], final: bool) -> list[Part]:
+    def write_parts(self, spark: SparkSession, rows: DataFrame, spans: list[tuple[int, int]], final: bool, order: tuple[str, ...] = ()) -> list[Part]:
         """Write ``rows`` in one job, one part for each span of batches (in ascending order). Readers do not see them before ``replace``."""
         write = f"write={uuid.uuid4().hex}"
         if len(spans) == 1:
@@ -97,6 +97,8 @@ class VersionedTable:
             starts = [float(first) for first, _ in spans]
             to_part = Bucketizer(splits=[*starts, math.inf], inputCol="_batch", outputCol="part")
             rows = to_part.transform(rows.withColumn("_batch", F.col("batch_id").cast("double"))).drop("_batch").withColumn("part", F.col("part").cast("int"))
+        if order:
+            rows = rows.sortWithinPartitions("part", *self.partition_by, *order)
         rows.write.partitionBy("part", *self.partition_by).parquet(f"{self.root}/data/{write}")
         _WRITTEN.add(f"{self.root}/data/{write}")
         schema = T.StructType([*self.schema.fields, T.StructField("part", T.IntegerType())])
@@ -116,9 +118,11 @@ class VersionedTable:
         new = self.write_parts(spark, rows, [(batch_id, batch_id)], final=False)
         self.replace(spark, [p for p in self.parts(spark) if p.first == p.last == batch_id], new)
 
-    def compact(self, spark: SparkSession, rows_per_file: int) -> list[Part]:
+    def compact(self, spark: SparkSession, rows_per_file: int, arrange=None, sets: tuple[str, ...] = ()) -> list[Part]:
         """Merge neighbouring parts that are smaller than a full file; returns the new parts.
 
+        ``arrange`` (rows, their number) may set the columns ``sets``; merged rows are sorted by them, then by batch, so that
+        scans can skip row groups.
         Contents are compared before the new files replace the small ones. Without two small neighbours nothing is
         written, so compacting again changes nothing.
         """
@@ -132,12 +136,14 @@ class VersionedTable:
         if not groups:
             return []
         old = [p for g in groups for p in g]
-        rows = self.read(spark, old)
-        files = max(1, -(-sum(p.rows for p in old) // rows_per_file))
-        # Rows keep their order of arrival, so that a scan for some batches can skip row groups.
-        ordered = rows.repartitionByRange(files, *self.partition_by, "batch_id").sortWithinPartitions(*self.partition_by, "batch_id")
-        new = self.write_parts(spark, ordered, [(g[0].first, g[-1].last) for g in groups], final=True)
-        if _digest(rows) != _digest(self.read(spark, new)):
+        rows, count = self.read(spark, old), sum(p.rows for p in old)
+        files = max(1, -(-count // rows_per_file))
+        arranged = arrange(rows, count) if arrange else rows
+        order = (*sets, "batch_id")
+        ranged = arranged.repartitionByRange(files, *self.partition_by, *order)
+        new = self.write_parts(spark, ranged, [(g[0].first, g[-1].last) for g in groups], True, order)
+        same = [c for c in rows.columns if c not in sets]
+        if _digest(rows.select(same)) != _digest(self.read(spark, new).select(same)):
             raise RuntimeError(f"{self.root}: merged files differ from those they were made of")
         self.replace(spark, old, new)
         return new

@@ -40,7 +40,7 @@ def test_merged_batches_keep_their_rows_and_refuse_retries(spark, tmp_path):
         process_report_batch(spark, report_rows(spark, [i]), i, store, dim=4)
     before, matches = contents(store.registry(spark)), contents(store.matches(spark))
     old_reader = store.registry(spark)
-    assert [len(p) for p in (store.reports.compact(spark, 100), store.reports.compact(spark, 100))] == [1, 0]
+    assert [len(p) for p in (store.compact(spark, 100), store.compact(spark, 100))] == [1, 0]
     assert contents(store.registry(spark)) == before == contents(old_reader)
     store.reports.drop_replaced(spark)
     for side in ("lost", "found"):
@@ -64,9 +64,9 @@ def test_a_rewrite_that_stops_shows_nothing(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as m:
         m.setattr(VersionedTable, "replace", stop)
         with pytest.raises(RuntimeError, match="stopped"):
-            store.reports.compact(spark, 100)
+            store.compact(spark, 100)
     assert contents(store.registry(spark)) == before
-    assert store.reports.compact(spark, 100) and contents(store.registry(spark)) == before
+    assert store.compact(spark, 100) and contents(store.registry(spark)) == before
 
 
 def test_only_small_neighbours_are_merged(spark, tmp_path):
