@@ -76,50 +76,90 @@ def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(total[bounds])
 
 
-def _votes(texts: pa.Array) -> np.ndarray:
-    """Votes of the heuristics, a row per text."""
+def _counts(texts: pa.Array, t: Tokens) -> np.ndarray:
+    """What the heuristics look at, a row per text; the counts of a text's pieces add up to its own."""
     data, bounds = text_bytes(texts)
-    t = _tokens(texts)
-    size = np.maximum(1, np.diff(bounds))
-    n = np.diff(t.first)
-    some = np.maximum(1, n)
-    capitals = _sums((data >= 65) & (data <= 90), bounds)
-    letters = np.maximum(1, _sums(_LETTER[data], bounds))
+    # Capitals and letters of ASCII only: other letters have several bytes, which would outweigh them.
+    capital, small = (data >= 65) & (data <= 90), (data >= 97) & (data <= 122)
     same = np.zeros(len(t.hashes), bool)
     same[1:] = t.hashes[1:] == t.hashes[:-1]
-    english = _sums(np.isin(t.hashes, _known(ENGLISH)), t.first) * 20 >= some
+    words = (same, *(np.isin(t.hashes, _known(x)) for x in (ENGLISH, INSULTS, SLIGHTS)))
+    return np.stack(
+        [np.diff(bounds), np.diff(t.first), *(_sums(x, bounds) for x in (_SYMBOL[data], capital, capital | small)), *(_sums(x, t.first) for x in words)], 1
+    )
+
+
+def _votes_of(counts: np.ndarray) -> np.ndarray:
+    """Votes of the heuristics, a row per text."""
+    size, n, symbols, capitals, letters, same, english, insults, slights = counts.T
+    some = np.maximum(1, n)
     votes = [
-        _sums(_SYMBOL[data], bounds) > 0.02 * size,
-        capitals > 0.4 * letters,
-        _sums(same, t.first) > 0.2 * some,
-        *(np.where(english, _sums(np.isin(t.hashes, _known(x)), t.first) > 0, -1) for x in (INSULTS, SLIGHTS)),
+        symbols > 0.02 * np.maximum(1, size),
+        capitals > 0.4 * np.maximum(1, letters),
+        same > 0.2 * some,
+        *(np.where(english * 20 >= some, x > 0, -1) for x in (insults, slights)),
     ]
     votes = np.stack([np.asarray(v, np.int8) for v in votes], 1)
     votes[n == 0] = -1
     return votes
 
 
-def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all texts in a row, and where each text's begin. A text has each feature once.
+def _pieces(texts: pa.Array) -> list[pa.Array]:
+    """``texts``, or a single long one cut into pieces between words, so that working memory has a bound."""
+    data, _ = text_bytes(texts)
+    if len(texts) != 1 or len(data) <= 2 * PIECE:
+        return [texts]
+    found, at = [], 0
+    while at < len(data):
+        end = min(at + PIECE, len(data))
+        if end < len(data):
+            # Without a blank nearby, any place between two characters will do.
+            gap = np.flatnonzero(~_LETTER[data[end - PIECE // 2 : end]])
+            end = end - PIECE // 2 + int(gap[-1]) + 1 if len(gap) else end
+            while end < len(data) and data[end] & 0xC0 == 0x80:
+                end -= 1
+        found.append(pa.array([data[at:end].tobytes()], pa.binary()).cast(pa.string()))
+        at = end
+    return found
+
+
+def _votes(texts: pa.Array) -> np.ndarray:
+    pieces = _pieces(texts)
+    return _votes_of(sum(_counts(p, _tokens(p)) for p in pieces))
+
+
+def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed features of all texts in a row, where each text's begin, and its number of words. A text has each feature once.
 
     ``wanted`` has a flag per feature; others are left out before the sort.
     """
-    t = _tokens(texts)
-    row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(t.first)) << np.uint64(BITS)
-    where, which = np.nonzero(_votes(texts)[:, :3] == 1)
-    found = [(where.astype(np.uint64) << np.uint64(BITS)) | (mix(which.astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - BITS))]
+    found, counts = [], 0
+    for piece in _pieces(texts):
+        t = _tokens(piece)
+        counts = counts + _counts(piece, t)
+        found.append(_word_features(t, wanted))
+    where, which = np.nonzero(_votes_of(counts)[:, :3] == 1)
+    found.append((where.astype(np.uint64) << np.uint64(BITS)) | (mix(which.astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - BITS)))
+    both = np.unique(np.concatenate(found))
+    return (both & np.uint64((1 << BITS) - 1)).astype(np.int32), np.searchsorted(both >> np.uint64(BITS), np.arange(len(texts) + 1)), counts[:, 1]
+
+
+def _word_features(t: Tokens, wanted: np.ndarray | None) -> np.ndarray:
+    """Each text's number and feature in one value, for words and their beginnings; once each."""
+    row = np.repeat(np.arange(len(t.first) - 1, dtype=np.uint64), np.diff(t.first)) << np.uint64(BITS)
+    found = []
     for k in (0, *BEGINNINGS):
         hashes = hash_spans(t.values, t.starts, np.minimum(t.starts + k, t.ends)) + np.uint64(k) if k else t.hashes
         slots = mix(hashes) >> np.uint64(64 - BITS)
         found.append(row | slots if wanted is None else (row | slots)[wanted[slots]])
-    both = np.unique(np.concatenate(found))
-    return (both & np.uint64((1 << BITS) - 1)).astype(np.int32), np.searchsorted(both >> np.uint64(BITS), np.arange(len(texts) + 1))
+    return np.unique(np.concatenate(found))
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[float, np.ndarray]:
     """Share of bad documents, and how often each labeller fires on good and on bad ones (``[2, labellers]``).
 
-    Pseudo-counts hold that a labeller fires more often on bad documents, and that annotators, the last column, rarely err.
+    Pseudo-counts hold that a labeller fires more often on bad documents, and that annotators, the last column, rarely err. What they
+    say about the other labellers outweighs the rest: these seldom fire together, which alone would look like an error.
     """
     votes, weight = (patterns == 1), counts.astype(float)
     seen = patterns >= 0
@@ -127,6 +167,10 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tu
     fires = np.tile([[0.02], [0.5]], patterns.shape[1])
     fires[:, -1] = 0.01, 0.99
     trust = np.full(patterns.shape[1], 0.001 * total + 2)
+    for k in (0, 1):
+        known = (weight * (patterns[:, -1] == k))[:, None]
+        fires[k, :-1] = ((known * votes).sum(0) + 2 * fires[k])[:-1] / ((known * seen).sum(0) + 2)[:-1]
+    trust[:-1] += 10 * weight[patterns[:, -1] >= 0].sum()
     trust[-1] = 10 * total
     start, share = fires.copy(), 0.1
     for _ in range(rounds):
@@ -208,8 +252,8 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, train_docs: int = TRAI
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
         found = [_features(x) for x in slices(texts, PIECE)]
-        sizes = np.concatenate([[0], *(np.diff(first) for _, first in found)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *(s for s, _ in found)])))
+        sizes = np.concatenate([[0], *(np.diff(first) for _, first, _ in found)])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *(s for s, _, _ in found)])))
 
     # The sample's size is bounded, so every task can hold its ids.
     rows = settle(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", *names, features("text").alias("slots")))
@@ -245,9 +289,9 @@ def classify(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     @F.arrow_udf("struct<junk: double, toxic: double, words: boolean>")
     def score(texts: pa.Array) -> pa.Array:
         wanted = (shared.value[:, :-1] != 0).any(0)
-        found = [(_score(*_features(x, wanted), shared.value), np.diff(_tokens(x).first) > 0) for x in slices(texts, PIECE)]
-        scores = np.concatenate([np.zeros((0, 2)), *(s for s, _ in found)])
-        words = np.concatenate([np.zeros(0, bool), *(w for _, w in found)])
+        found = [_features(x, wanted) for x in slices(texts, PIECE)]
+        scores = np.concatenate([np.zeros((0, 2)), *(_score(slots, first, shared.value) for slots, first, _ in found)])
+        words = np.concatenate([np.zeros(0, bool), *(n > 0 for _, _, n in found)])
         return pa.StructArray.from_arrays([pa.array(scores[:, 0]), pa.array(scores[:, 1]), pa.array(words)], ["junk", "toxic", "words"])
 
     return docs.withColumn("_quality", score("text")).withColumns(

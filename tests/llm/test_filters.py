@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -67,6 +68,18 @@ def test_classifier_learns_from_the_last_of_many_labelled_documents(spark):
     assert [r.accepted for r in quality_classifier.classify(new, weights).collect()] == [False, True]
 
 
+def test_pieces_of_a_long_text_add_up():
+    parts = ["WORTE und Wörter zählen, ", "#+ ", "日本語", "the clown is is here "]
+    for part in parts:
+        text = part * (3_000_000 // len(part.encode()))
+        pieces = quality_classifier._pieces(pa.array([text]))
+        assert len(pieces) > 4 and "".join(p[0].as_py() for p in pieces) == text
+        few = part * 50
+        assert (quality_classifier._votes(pa.array([text])) == quality_classifier._votes(pa.array([few]))).all()
+        slots = [set(quality_classifier._features(pa.array([t]))[0].tolist()) for t in (text, few)]
+        assert slots[0] == slots[1] or part == "日本語"
+
+
 def test_classifier_without_labels_and_on_odd_rows(spark):
     clean = [(i, f"this is the {i}th report of a quiet day and that was all of it", None) for i in range(200)]
     rude = [(300 + i, f"this is the {i}th time that stupid loser of a neighbour wrote", None) for i in range(30)]
