@@ -144,6 +144,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     bloom = spark.sparkContext.broadcast(bloom_bits(prints, "key"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     scanned = settle(_scanned(texts, **options, short=short, own=False, bloom=bloom).select("doc_id", "text_key", "scan.*"))
+    bloom.unpersist()
     hits = (
         scanned.select("doc_id", "text_key", F.explode("prints").alias("p"))
         .select("doc_id", "text_key", "p.*")

@@ -30,6 +30,8 @@ RECALL = 0.99
 HASHES = 64
 #: Sets compared at a time; paths with more are split up to ``DEPTH`` times.
 CROWD = 512
+#: Elements of an ordinary set.
+SET_SIZE = 2000
 DEPTH = 3
 
 
@@ -244,8 +246,8 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     likely = settle(
         _blocks(met.join(sets.select("set_id", "sign"), "set_id")).mapInArrow(_likely, "path bigint, set_id bigint").distinct()
     )
-    wanted = likely.groupBy("set_id").agg(F.collect_set("path").alias("paths")).join(sets.select("set_id", "low", "copies"), "set_id")
-    wanted = settle(wanted.select("set_id", "paths", "copies", "low.*"))
+    wanted = likely.groupBy("set_id").agg(F.collect_set("path").alias("paths")).join(sets.select("set_id", "size", "low", "copies"), "set_id")
+    wanted = settle(wanted.select("set_id", "paths", "size", "copies", "low.*"))
     # Only documents that may have a link are read again for their full sets.
     bloom = spark.sparkContext.broadcast(bloom_bits(wanted, "text_key"))
 
@@ -260,7 +262,10 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     again = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("rank"), key, "text").where(passes("text_key"))
     full = again.join(wanted.select("rank", "text_key", "set_id"), ["rank", "text_key"]).dropDuplicates(["set_id"])
     full = settle(full.select("set_id", elements("text").alias("elements")))
-    crowd = likely.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+    bloom.unpersist()
+    # Large sets count for several, so that a task holds about a million elements of a block.
+    crowd = likely.join(wanted.select("set_id", "size"), "set_id").groupBy("path")
+    crowd = crowd.agg(F.count("*").alias("sets"), F.ceil(F.greatest(F.count("*"), F.sum("size") / SET_SIZE)).alias("n")).where("sets > 1").drop("sets")
     members = likely.join(crowd, "path").join(wanted.select("set_id", "paths", "copies"), "set_id").join(full, "set_id")
     links = settle(_blocks(members).mapInArrow(_link, "set_id bigint, towards bigint, sets bigint, documents bigint"))
     classes = connected_components(links.select(F.col("set_id").alias("a"), F.col("towards").alias("b")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 #: Separators of words in the broad sense: ASCII white space.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -36,7 +36,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = (np.full(n, p, np.uint64) for p in (_BASE, pow(_BASE, -1, 1 << 64)))
     up[0] = down[0] = 1
@@ -45,7 +45,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of ``values[start:end]`` (uint64), from differences of one running polynomial."""
-    size = 1 << max(21, int(len(values)).bit_length())
+    size = 1 << max(19, int(len(values)).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
@@ -63,7 +63,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """``texts`` in slices of about ``size`` bytes, which bound a task's memory; a longer text is a slice of its own."""
     _, bounds = text_bytes(texts)
     at = 0
