@@ -10,16 +10,11 @@ a second time.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snoutline.llm.common import read, settle
-from snoutline.llm.words import SPACES, text_bytes
 from snoutline.operators.positions import ordered_positions
-from snoutline.session import ship_package
 
 WEIGHTS = (5, 2, 1)
 #: Words in the mix per word of the corpus.
@@ -28,19 +23,9 @@ BUDGET = 1.5
 REPEATS = 2
 
 
-@F.arrow_udf(T.LongType())
-def count_words(texts: pa.Array) -> pa.Array:
+def count_words(text: str) -> Column:
     """Words (runs without ASCII white space) of each text; none for null."""
-    data, bounds = text_bytes(texts)
-    if not len(data):
-        return pa.array(np.zeros(len(texts), np.int64))
-    gap = np.isin(data, np.frombuffer(SPACES, np.uint8))
-    first = ~gap
-    first[1:] &= gap[:-1]
-    edge = bounds[:-1][np.diff(bounds) > 0]
-    first[edge] = ~gap[edge]
-    total = np.concatenate([[0], np.cumsum(first)])
-    return pa.array(np.diff(total[bounds]))
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def targets(sizes: dict[str | None, int], weights=WEIGHTS, budget: float = BUDGET, repeats: int = REPEATS) -> dict[str | None, float]:
@@ -72,7 +57,6 @@ def fair_queue(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, repeats
     turn comes. One row per source passes through the driver.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     sized = settle(
         docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), count_words("text").alias("words"))
         .groupBy("doc_id", "source", "text_key")
@@ -87,8 +71,15 @@ def fair_queue(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, repeats
         sized.withColumn("turn", F.xxhash64("doc_id", "text_key", F.lit(seed))), ["turn", "doc_id", "text_key"], ["source"], "size", "sent"
     ).join(plan, F.col("source").eqNullSafe(F.col("of")))
     end = F.col("sent") + F.col("size")
-    queued = queued.withColumn("passes", sum((end + i * F.col("source_size") <= F.col("target")).cast("int") for i in range(repeats)))
-    # The document in transit when the budget ends is left out; the one nearest in size to the gap goes in for it.
+    turns = [F.struct(F.coalesce(F.try_divide(end + i * F.col("source_size"), "target"), F.lit(0.0)).alias("time"), "turn", "doc_id", "text_key") for i in range(repeats)]
+    queued = settle(queued.withColumn("turns", F.array(*turns)))
+    # All sources in one order of time: the mix ends with the turn in which the words sent reach the budget.
+    sent = ordered_positions(queued.select("size", F.explode("turns").alias("turn")), ["turn"], (), "size", "sent_by_all")
+    last = sent.where(F.col("sent_by_all") + F.col("size") > round(sum(goal.values()))).agg(F.min("turn").alias("turn")).first().turn
+    kinds = dict(docs.dtypes)
+    end_of_mix = last and F.struct(*(F.lit(last[c]).cast(t).alias(c) for c, t in (("time", "double"), ("turn", "long"), ("doc_id", kinds["doc_id"]), ("text_key", "long"))))
+    queued = queued.withColumn("passes", F.lit(repeats) if last is None else F.size(F.filter("turns", lambda t: t < end_of_mix))).drop("turns")
+    # The document in transit at the end is left out; the one nearest in size to its source's gap goes in for it.
     gaps = queued.groupBy("of").agg((F.first("target") - F.sum(F.col("passes") * F.col("size"))).alias("gap"))
     unit = F.struct("doc_id", "text_key")
     off = F.abs(F.col("size") - F.col("gap"))

@@ -7,11 +7,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snoutline.llm.common import read
 from snoutline.llm.mixing import fair_queue, mix, mix_job, targets
-from snoutline.llm.resharding import cheapest_transfers, place, reshard, reshard_job, rewrite_shards
+from snoutline.llm.resharding import cheapest_transfers, place, reshard, reshard_job, rewrite_shards, stored_shards
 
 
 def test_targets_by_weight_with_full_sources():
@@ -78,18 +79,34 @@ def test_rewriting_only_shards_that_change(spark, tmp_path):
     rows = [(i, "x" * 99, 0 if i < 30 else 1 + i % 2, "s") for i in range(50)] + [(None, None, None, "s"), (3, "x" * 99, 0, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, old int, slot string")
     placed = place(docs, "old", shards=3)
-    assert placed.count() == len(rows) and placed.columns == ["doc_id", "text", "old", "shard", "slot"]
-    even = spark.createDataFrame([(i, "y", i % 3) for i in range(30)], "doc_id long, text string, old int")
-    assert rewrite_shards(place(even, "old", shards=3), "old", str(tmp_path / "even")) == []
-    written = rewrite_shards(placed, "old", str(tmp_path / "out"))
-    assert written == [0, 1, 2] and spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
+    assert placed.columns == ["doc_id", "text", "old", "shard", "slot"]
+    assert sorted(r.doc_id or -1 for r in placed.collect()) == sorted(r[0] or -1 for r in rows)
+    even = spark.createDataFrame([(i, "y", i % 4) for i in range(60)], "doc_id long, text string, old int")
+    corpus = stored_shards(str(tmp_path / "even"), even)
+    assert rewrite_shards(reshard(even, "old", shards=4), "old", "doc_id", corpus) == [0, 1, 2, 3]
+    before = corpus.parts(spark)
+    assert rewrite_shards(reshard(even, "old", shards=4), "old", "doc_id", corpus) == [] and corpus.parts(spark) == before
+    # Fewer shards: the emptied ones go, and every row is there once.
+    stored = corpus.read(spark).withColumn("old", F.col("batch_id").cast("int")).drop("batch_id")
+    assert rewrite_shards(reshard(stored, "old", shards=2), "old", "doc_id", corpus) == [0, 1, 2, 3]
+    assert sorted(r.doc_id for r in corpus.read(spark).collect()) == list(range(60))
+    assert [(p.first, p.rows) for p in corpus.parts(spark)] == [(0, 30), (1, 30)]
     assert reshard(docs.limit(0), "old").count() == 0
 
 
+def test_many_equal_rows_are_spread(spark):
+    docs = spark.range(6000).select(F.when(F.col("id") < 3000, 7).otherwise(F.col("id")).alias("doc_id"), F.lit("same text").alias("text"), F.lit(0).alias("old"))
+    sizes = [r["count"] for r in reshard(docs, "old", shards=8).groupBy("shard").count().collect()]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 2
+
+
 @pytest.mark.parametrize("part", ["sf0.01", "odd"])
 def test_pipeline(spark, tables, part):
     docs = read(spark, f"{tables}/{part}", "documents")
     result = corpus_pipeline.run(spark, f"{tables}/{part}")
     assert result.columns == [*docs.columns, "shard", "slot"]
     assert 0 < result.select("doc_id").distinct().count() < docs.count()
+    # Shards keep the order of the mix, in which sources alternate.
+    sources = [r.source for r in result.where("shard = 0").orderBy("slot").collect()]
+    assert sum(a != b for a, b in zip(sources, sources[1:])) > 0.3 * len(sources)
     assert result.select("doc_id").exceptAll(docs.select("doc_id").union(docs.select("doc_id"))).count() == 0
