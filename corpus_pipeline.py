@@ -7,6 +7,7 @@ other tables, and returns documents with the same columns (the last adds ``shard
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snoutline.llm import decontamination, mixing, ngram_join, quality_classifier, resharding
 from snoutline.llm.common import read
@@ -34,8 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Spread the documents, until now stored by source, over shards of equal bytes."""
-    return resharding.place(resharding.by_source(docs), "stored_in").drop("stored_in")
+    """Spread the documents, until now stored by source, over shards of equal bytes, each in the order in which they are stored."""
+    stored = docs.withColumn("stored_at", F.struct("_metadata.file_name", "_metadata.row_index"))
+    return resharding.place(resharding.by_source(stored), "stored_in", order="stored_at").drop("stored_in", "stored_at")
 
 
 STAGES = [
