@@ -191,7 +191,7 @@ def posterior(patterns: np.ndarray, share: float, fires: np.ndarray) -> np.ndarr
 def fit_linear(docs: list[list[int]], label: np.ndarray, steps: int = 3000, decay: float = 0.01) -> np.ndarray:
     """Weights (the last one is the constant) of a logistic model over features that are there or not.
 
-    ``docs`` has the features of each document, ``label`` the probability that it is bad.
+    ``docs`` has the features of each document, ``label`` the probability that it is bad. Fitting ends early once the weights settle.
     """
     full = np.zeros((1 << BITS) + 1, np.float32)
     full[-1] = -4.0
@@ -200,7 +200,12 @@ def fit_linear(docs: list[list[int]], label: np.ndarray, steps: int = 3000, deca
     rows = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
     used, index = np.unique(np.array([f for d in docs for f in d], np.int64), return_inverse=True)
     weight, squares = np.append(np.zeros(len(used)), -2.0), np.full(len(used) + 1, 1e-8)
-    for _ in range(steps):
+    before = weight.copy()
+    for step in range(1, steps + 1):
+        if step % 50 == 0:
+            if np.abs(weight - before).max() < 0.01:
+                break
+            before = weight.copy()
         score = np.bincount(rows, weight[index], len(docs)) + weight[-1]
         off = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - label
         slope = np.append(np.bincount(index, off[rows], len(used)) + decay * weight[:-1], off.sum())
