@@ -99,7 +99,7 @@ class VersionedTable:
             rows = to_part.transform(rows.withColumn("_batch", F.col("batch_id").cast("double"))).drop("_batch").withColumn("part", F.col("part").cast("int"))
         if order:
             rows = rows.sortWithinPartitions("part", *self.partition_by, *order)
-        rows.write.partitionBy("part", *self.partition_by).parquet(f"{self.root}/data/{write}")
+        rows.write.option("compression", "zstd").partitionBy("part", *self.partition_by).parquet(f"{self.root}/data/{write}")
         _WRITTEN.add(f"{self.root}/data/{write}")
         schema = T.StructType([*self.schema.fields, T.StructField("part", T.IntegerType())])
         stored = spark.read.schema(schema).parquet(f"{self.root}/data/{write}")
