@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -68,6 +69,15 @@ def test_classifier_learns_from_the_last_of_many_labelled_documents(spark):
     assert [r.accepted for r in quality_classifier.classify(new, weights).collect()] == [False, True]
 
 
+def test_long_tables_that_mention_a_licence():
+    """Made-up rows without sentence ends; the time for each row must not grow with the table."""
+    notice = "Released under the MIT License"
+    table = "\n".join(f"this row {i} | this licence column | {i * 7}" for i in range(120_000))
+    began = time.monotonic()
+    assert [x["licence"] for x in licenses.recognise(f"{table}\n{notice}")] == ["MIT"]
+    assert time.monotonic() - began < 30
+
+
 def test_pieces_of_a_long_text_add_up():
     parts = ["WORTE und Wörter zählen, ", "#+ ", "日本語", "the clown is is here "]
     for part in parts:
@@ -122,6 +132,12 @@ included in all copies or substantial portions of the Software. THE SOFTWARE IS
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         ("You may not use this file except in compliance with the License.", ["unknown"]),
         ("He had a licence to fish.", []),
+        ("// SPDX-License-Identifier: Apache-2.0\n#include <a.h>", ["Apache-2.0"]),
+        ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright", ["GPL-3"]),
+        ("It is made available under the Eclipse Public License, version 2.0.", ["EPL-2.0"]),
+        ("This project is MIT licensed.", ["MIT"]),
+        ("BSD 3-Clause License\n\nCopyright 2020", ["BSD-3-Clause"]),
         ("", []),
         (None, []),
     ],
