@@ -22,7 +22,7 @@ def _digits(column: str) -> Column:
 
 
 def reports_to_erase(registry: DataFrame, requests: DataFrame) -> DataFrame:
-    """``report_id, batch_id, image_path`` of the reports that share an email or a phone number with a request.
+    """``report_id, batch_id, image_path, original_path`` of the reports that share an email or a phone number with a request.
 
     Emails are compared without case and outer spaces, phone numbers by their digits; nothing equals an empty contact.
     """
@@ -30,7 +30,7 @@ def reports_to_erase(registry: DataFrame, requests: DataFrame) -> DataFrame:
         registry.withColumn("contact", key(name)).join(requests.select(key(name).alias("contact")).distinct(), "contact", "left_semi")
         for name, key in (("email", _email), ("phone", _digits))
     ]
-    return found[0].unionByName(found[1]).select("report_id", "batch_id", "image_path").distinct()
+    return found[0].unionByName(found[1]).select("report_id", "batch_id", "image_path", "original_path").distinct()
 
 
 def _rewrite(spark: SparkSession, table: VersionedTable, touched: DataFrame, change) -> None:
@@ -64,8 +64,9 @@ def erase_reporters(spark: SparkSession, store: ReportStore, requests: DataFrame
     touched = of_erased(matches, "query_report_id").unionByName(of_erased(matches, "match_report_id"))
     _rewrite(spark, store.found, touched, lambda rows: without(without(rows, "query_report_id"), "match_report_id"))
 
-    still_used = without(registry, "report_id").select("image_path").where("image_path IS NOT NULL")
-    gone = erased.select(F.col("image_path").alias("path")).distinct().join(still_used, F.col("path") == F.col("image_path"), "left_anti")
+    # A photo is stored under the name it was sent with, or under the report's own after registries were merged.
+    photo_names = lambda rows: rows.select(F.explode(F.array("image_path", "original_path")).alias("path")).where("path IS NOT NULL")
+    gone = photo_names(erased).distinct().join(photo_names(without(registry, "report_id")), "path", "left_anti")
     touched = store.photos.read(spark).select("path", "batch_id").join(gone, "path", "left_semi")
     _rewrite(spark, store.photos, touched, lambda rows: rows.join(gone, "path", "left_anti"))
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snoutline.functions.columns import all_finite, argmax, log_softmax, round_places, softmax
+from snoutline.functions.columns import all_finite, argmax, log_softmax, round_places, scale_to_unit, softmax
+from snoutline.operators.knn import exact_top_k
 from snoutline.session import small_side
 
 CLIP = 1e-7
@@ -163,3 +164,45 @@ def run_summary(runs: DataFrame, places: int = 2) -> DataFrame:
         round_places("_head_min", places).alias("head_minutes"),
         round_places("_fine_min", places).alias("fine_tune_minutes"),
     )
+
+
+def match_threshold_report(images: DataFrame, dim: int = 32, k: int = 5, step: int = 5) -> DataFrame:
+    """How many right and wrong matches a search returns at each threshold, judged by labels.
+
+    ``images``: ``image_key, label, features``; those with a label and ``dim`` finite features take part. Each searches its ``k`` most similar others
+    (cosine rounded to 6 places, ties by the smaller key); a match is right if the labels are equal. Returns a row per ``threshold_pct``
+    from 0 in steps of ``step``, below 100: ``n_returned`` matches above it, ``n_right`` of them, ``precision``, ``n_findable`` images
+    whose label another one has, and ``n_found`` images with a right match.
+    """
+    usable = images.where(F.col("label").isNotNull() & F.coalesce((F.size("features") == dim) & all_finite("features"), F.lit(False)))
+    units = usable.select("image_key", "label", scale_to_unit("features").alias("vector"))
+    # An image may find itself, so one more is kept.
+    near = exact_top_k(units, units, k=k + 1, query_key="image_key", match_key="image_key", places=6).where("query_key <> match_key")
+    place = F.row_number().over(Window.partitionBy("query_key").orderBy("rank"))
+    labels = usable.select("image_key", "label")
+    pairs = (
+        near.withColumn("place", place).where(F.col("place") <= k)
+        .join(labels.select(F.col("image_key").alias("query_key"), F.col("label").alias("wanted")), "query_key")
+        .join(labels.select(F.col("image_key").alias("match_key"), "label"), "match_key")
+    )
+    # A match counts at so many thresholds; whole millionths keep the comparison exact.
+    steps = -(-100 // step)
+    level = F.greatest(F.lit(0), F.least(F.lit(steps), F.ceil(F.round(F.col("score") * 1_000_000) / (step * 10_000)))).cast("int")
+    right = F.col("wanted") == F.col("label")
+    per_image = pairs.select("query_key", level.alias("level"), right.alias("right")).groupBy("query_key").agg(
+        F.collect_list(F.struct("level", "right")).alias("matches"), F.max(F.when(F.col("right"), F.col("level"))).alias("found")
+    )
+    zero = F.lit(0).cast("long")
+    returned = per_image.select(F.explode("matches").alias("m")).groupBy("m.level").agg(
+        F.count("*").alias("n_returned"), F.count_if("m.right").alias("n_right"), zero.alias("n_findable"), zero.alias("n_found")
+    )
+    found = per_image.where("found > 0").groupBy(F.col("found").alias("level")).agg(
+        zero.alias("n_returned"), zero.alias("n_right"), zero.alias("n_findable"), F.count("*").alias("n_found")
+    )
+    alike = labels.groupBy("label").count().agg(
+        F.lit(steps).alias("level"), zero.alias("n_returned"), zero.alias("n_right"), F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), zero).alias("n_findable"), zero.alias("n_found")
+    )
+    counts = ("n_returned", "n_right", "n_findable", "n_found")
+    at = returned.unionByName(found).unionByName(alike).where("level > 0").withColumn("i", F.explode(F.expr("sequence(0, level - 1)")))
+    sums = at.groupBy((F.col("i") * step).alias("threshold_pct")).agg(*[F.sum(c).alias(c) for c in counts])
+    return sums.select("threshold_pct", "n_returned", "n_right", F.try_divide("n_right", "n_returned").alias("precision"), "n_findable", "n_found")

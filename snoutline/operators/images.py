@@ -251,6 +251,18 @@ def crop_to_annotation(padded: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def crop_images(images: DataFrame, key: str) -> DataFrame:
+    """``key, height, width, data`` of each image (with pixels) cut to its own box ``x0, y0, x1, y1``, black outside the image."""
+    schema = pa.schema([(key, pa.int64()), ("height", pa.int32()), ("width", pa.int32()), ("data", pa.binary())])
+
+    def run(row: dict) -> dict:
+        cut = crop_box(_pixels(row), row["x0"], row["y0"], row["x1"], row["y1"])
+        return {key: row[key], "height": cut.shape[0], "width": cut.shape[1], "data": cut.tobytes()}
+
+    boxed = images.select(key, "height", "width", "data", "x0", "y0", "x1", "y1")
+    return _map_rows(boxed, run, schema, f"{key} long, height int, width int, data binary")
+
+
 def crop_to_detection(images: DataFrame, boxes: DataFrame, key: str = "report_id") -> DataFrame:
     """Crop each image to its detection box rounded to whole pixels; the original is kept too.
 

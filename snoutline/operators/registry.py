@@ -20,6 +20,7 @@ re-running a batch sees exactly what its first attempt saw.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -129,6 +130,11 @@ class ReportStore:
     def photos(self) -> VersionedTable:
         return VersionedTable(f"{self.root}/photos", PHOTO_SCHEMA)
 
+    @property
+    def unembedded(self) -> VersionedTable:
+        """Registered reports that have no embedding of the present model, with the reason."""
+        return VersionedTable(f"{self.root}/unembedded", QUARANTINE_SCHEMA)
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
@@ -151,19 +157,25 @@ class ReportStore:
         found = sample_directions(reports, rows)
         if not len(found):
             return None
-        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found, 1)], DIRECTION_SCHEMA)
-        table.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/directions")
+        self._keep_directions(spark, [(i, v.tolist()) for i, v in enumerate(found, 1)])
         return found
 
-    def compact(self, spark: SparkSession, rows_per_file: int) -> list[Part]:
-        """Merge the registry's small parts, ordered by side and cell, so that searches skip most of them."""
+    def forget_directions(self, spark: SparkSession) -> None:
+        """Choose new directions when they are next needed; reports in a cell must have left it before."""
+        self._keep_directions(spark, [])
 
-        def in_cells(rows: DataFrame, count: int) -> DataFrame:
-            whole = rows.where("embedding IS NOT NULL")
-            directions = self.choose_directions(spark, whole, count)
-            return assign_cells(whole, directions).unionByName(rows.where("embedding IS NULL"))
+    def _keep_directions(self, spark: SparkSession, rows: list[tuple[int, list[float]]]) -> None:
+        spark.createDataFrame(rows, DIRECTION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/directions")
 
-        return self.reports.compact(spark, rows_per_file, in_cells, ("cell", "closeness"))
+    def in_cells(self, spark: SparkSession, rows: DataFrame, count: int) -> DataFrame:
+        """``count`` registry rows with their cells; erased ones have none."""
+        whole = rows.where("embedding IS NOT NULL")
+        directions = self.choose_directions(spark, whole, count)
+        return assign_cells(whole, directions).unionByName(rows.where("embedding IS NULL"))
+
+    def compact(self, spark: SparkSession, rows_per_file: int) -> list[Part]:
+        """Merge the registry's small parts, ordered by side and cell, so that searches skip most of them."""
+        return self.reports.compact(spark, rows_per_file, partial(self.in_cells, spark), ("cell", "closeness"))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.quarantine_path, QUARANTINE_SCHEMA)
@@ -253,6 +265,12 @@ def process_report_batch(
     quarantine partition was written.
     """
     counts_by_reason = register_report_batch(spark, reports, batch_id, store, dim)
+    match_registered(spark, store, batch_id, k, threshold, block_rows)
+    return counts_by_reason
+
+
+def match_registered(spark: SparkSession, store: ReportStore, batch_id: int, k: int = 5, threshold: float = 0.7, block_rows: int = 32768) -> None:
+    """Search the reports that arrived before each report of a registered batch, and store the batch's matches."""
     registered = store.reports.before(spark, batch_id + 1).where("embedding IS NOT NULL")
     queries = registered.where(F.col("batch_id") == batch_id)
     directions = store.directions(spark)
@@ -265,7 +283,6 @@ def process_report_batch(
     found.write.mode("overwrite").parquet(pairs_path)
     matches = attach_contacts(spark.read.schema(found.schema).parquet(pairs_path), registered, keyed=True)
     store.found.put(spark, matches.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-    return counts_by_reason
 
 
 def _search_all(registered: DataFrame, batch_id: int, k: int, block_rows: int) -> DataFrame:

@@ -56,6 +56,11 @@ def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return ev.run_summary(read_table(spark, folder, "training_runs"))
 
 
+def match_threshold_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Right and wrong matches among labelled images at each similarity threshold."""
+    return ev.match_threshold_report(read_table(spark, folder, "image_features"))
+
+
 USABLE_PREDICTIONS_SQL = """
 SELECT p.*, v.label_index,
        len(p.logits) = (SELECT count(*) FROM breed_labels)
@@ -172,3 +177,24 @@ SELECT run_group, model,
        printf('%.2f', fine_min)::DOUBLE AS fine_tune_minutes
 FROM a
 """
+
+MATCH_THRESHOLDS_SQL = """
+WITH u AS (
+  SELECT image_key, label, features::DOUBLE[] AS v, sqrt(list_dot_product(features::DOUBLE[], features::DOUBLE[])) AS norm
+  FROM image_features
+  WHERE label IS NOT NULL AND len(features) = 32 AND list_bool_and(list_transform(features, lambda x: isfinite(x)))
+),
+p AS (
+  SELECT q.image_key, m.image_key AS match_key, q.label = m.label AS hit,
+         round(CASE WHEN q.norm > 0 AND m.norm > 0 THEN list_dot_product(q.v, m.v) / (q.norm * m.norm) ELSE 0 END, 6) AS similarity
+  FROM u q JOIN u m ON q.image_key <> m.image_key
+),
+r AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY image_key ORDER BY similarity DESC, match_key) <= 5),
+t AS (SELECT (5 * range)::INTEGER AS threshold_pct FROM range(20))
+SELECT threshold_pct, count(similarity) AS n_returned, count(CASE WHEN hit THEN 1 END) AS n_right,
+       count(CASE WHEN hit THEN 1 END) / nullif(count(similarity), 0) AS precision,
+       (SELECT count(*) FROM u WHERE label IN (SELECT label FROM u GROUP BY label HAVING count(*) > 1)) AS n_findable,
+       count(DISTINCT CASE WHEN hit THEN image_key END) AS n_found
+FROM t LEFT JOIN r ON similarity > threshold_pct / 100.0
+GROUP BY threshold_pct
+"""
