@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snoutline.llm.common import read
@@ -24,8 +24,6 @@ from snoutline.session import ship_package
 
 #: Documents per language the model is fitted on.
 TRAIN_DOCS = 3_000
-#: Most frequent words kept per language.
-TRAIN_WORDS = 20_000
 LONGEST = 5
 #: The language of texts without a letter.
 UNKNOWN = "und"
@@ -174,10 +172,10 @@ def predict(model: Model, texts: list[str | None]) -> tuple[list[str], np.ndarra
     )
 
 
-def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS, train_words: int = TRAIN_WORDS) -> Model:
+def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> Model:
     """A model from ``text`` and ``lang`` of ``docs``; rows with a null in either are left out.
 
-    About ``train_docs`` documents of each language are used, and its ``train_words`` most frequent words are kept.
+    About ``train_docs`` documents of each language are used, with all their words; only counts of words reach the driver.
     """
     ship_package(docs.sparkSession)
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -192,8 +190,7 @@ def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS, train_words: int = TRAIN_
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    return build_model(counts.withColumn("rank", rank).where(F.col("rank") <= train_words).drop("rank").toPandas())
+    return build_model(counts.toPandas())
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

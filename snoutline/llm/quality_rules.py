@@ -2,8 +2,8 @@
 
 A fixed limit on, say, symbols is too strict for one source and too lax for another.
 Each metric is summed up in a mergeable quantile sketch per language and source.
-Limits come from the sketch's quartiles; sources with few documents use the merged
-sketch of their language. Documents are then joined with their limits.
+Limits come from the sketch's quartiles, blended with those of the whole language: the fewer
+documents a source has, the more its language counts. Documents are then joined with their limits.
 Everything runs in DataFrame operations.
 """
 
@@ -28,8 +28,8 @@ METRICS = {
     "repeat_share": (6.0, 0.15),
     "word_length": (6.0, 3.0),
 }
-#: Groups of fewer documents use the limits of their language.
-MIN_GROUP = 100
+#: The language's quartiles count as much as so many documents of the group.
+LANGUAGE_WEIGHT = 10
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -96,10 +96,11 @@ def limits(measured: DataFrame) -> DataFrame:
     )
     by_lang = by_source.groupBy(F.col("lang").alias("of_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in METRICS])
     both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
     columns = []
     for name, (widths, least) in METRICS.items():
-        sketch = F.when(F.col("n") < MIN_GROUP, F.col(f"lang_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        of_source, of_lang = ([F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (0.25, 0.75)] for s in (name, f"lang_{name}"))
+        low, high = (own * a + (1 - own) * b for a, b in zip(of_source, of_lang, strict=True))
         room = F.greatest(widths * (high - low), F.lit(least))
         columns += [(low - room).alias(f"min_{name}"), (high + room).alias(f"max_{name}")]
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *columns)

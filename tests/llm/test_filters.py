@@ -47,6 +47,15 @@ def test_quality_limits_adapt_to_the_source(spark):
     assert not any(kept[i] for i in (2000, 2001, 2002))
 
 
+def test_limits_move_gradually_from_language_to_source(spark):
+    rows = [("en", f"of-{n}", 0.1 + 0.001 * (i % 10)) for n in (1, 99, 101, 5000) for i in range(n)] + [("en", "rest", 0.5)] * 20_000
+    values = spark.createDataFrame(rows, "lang string, source string, value double")
+    found = quality_rules.limits(values.select("lang", "source", *[F.col("value").alias(m) for m in quality_rules.METRICS])).collect()
+    middle = {r.of_source: (r.min_word_length + r.max_word_length) / 2 for r in found}
+    assert middle["rest"] == pytest.approx(0.5) and middle["of-1"] > 0.45 and middle["of-5000"] < 0.12
+    assert middle["of-99"] == pytest.approx(middle["of-101"], rel=0.02)
+
+
 def test_classifier_on_held_out_labels(spark, tables):
     docs, labels = (read(spark, f"{tables}/sf0.1", n) for n in ("documents", "labels"))
     weights = quality_classifier.fit(docs, labels.where("doc_id % 4 <> 0"))
