@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snoutline.llm.common import read
@@ -24,6 +24,8 @@ from snoutline.session import ship_package
 
 #: Documents per language the model is fitted on.
 TRAIN_DOCS = 3_000
+#: A word is known if it makes up at least one in so many words of its language; rarer ones are scored by their n-grams.
+RAREST = 300_000
 LONGEST = 5
 #: The language of texts without a letter.
 UNKNOWN = "und"
@@ -172,10 +174,11 @@ def predict(model: Model, texts: list[str | None]) -> tuple[list[str], np.ndarra
     )
 
 
-def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> Model:
+def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS, rarest: int = RAREST) -> Model:
     """A model from ``text`` and ``lang`` of ``docs``; rows with a null in either are left out.
 
-    About ``train_docs`` documents of each language are used, with all their words; only counts of words reach the driver.
+    About ``train_docs`` documents of each language are used, and of their words those that are not rarer than
+    one in ``rarest``. So at most that many words per language reach the driver, however large the documents.
     """
     ship_package(docs.sparkSession)
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -190,7 +193,8 @@ def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> Model:
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
-    return build_model(counts.toPandas())
+    total = F.sum("n").over(Window.partitionBy("lang"))
+    return build_model(counts.withColumn("total", total).where(F.col("n") * rarest >= F.col("total")).drop("total").toPandas())
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
