@@ -77,6 +77,18 @@ def test_json_sidecars_keep_stems_and_flag_unparsable_files(spark):
     assert rows["8_1"]["_corrupt_record"] is not None
 
 
+def test_many_sidecars_are_spread_over_subfolders_and_listed_by_tasks(spark):
+    from snoutline.sources.files import commit_files, read_json_files
+
+    root = tempfile.mkdtemp(prefix="many-sidecars-")
+    rows = spark.range(300).select(F.concat("id", F.lit("_1.json")).alias("file"), F.to_json(F.struct("id")).alias("text"))
+    assert commit_files(rows, root, "file", "text", spread=True) == {"written": 300, "failed": 0}
+    assert max(len(names) for _, _, names in os.walk(root)) < 30
+    back = read_json_files(spark, root, spark.range(1).schema)
+    assert sorted((r["stem"], r["id"]) for r in back.collect()) == sorted((f"{i}_1", i) for i in range(300))
+    assert back.inputFiles() == []
+
+
 def test_split_manifests_round_trip(spark):
     from snoutline.sources.manifests import read_manifest, write_split_manifests
 
