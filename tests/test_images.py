@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +168,10 @@ def test_resize_keeps_constant_images_constant(spark):
     row = img.resize_images(df, size=4).first()
     assert row["side"] == 4
     assert set(bytes(row["data"])) == {77}
+
+
+def test_pixel_batches_are_worked_on_in_pieces_of_bounded_size():
+    batch = pa.RecordBatch.from_pydict({"data": pa.array([bytes(100_000)] * 300, pa.binary())})
+    found = list(img.pieces(batch, growth=4))
+    assert sum(p.num_rows for p in found) == 300
+    assert max(4 * p.nbytes for p in found) <= img.MAX_BYTES_PER_BATCH
