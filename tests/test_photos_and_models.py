@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from snoutline.operators import reports as rep
 from snoutline.operators.inference import classify_images, detect_objects, embed_images
@@ -127,3 +128,14 @@ def test_approximate_matching_of_crowded_embeddings(spark):
     valid = spark.createDataFrame(data, "report_id long, seq long, side string, embedding array<float>")
     found = {(r["query_report_id"], r["match_report_id"]) for r in approx_match_reports(valid, k=1).collect()}
     assert sum((1100 + i, i) in found for i in range(100)) >= 95
+
+
+def load_batch_size_model():
+    return lambda images: np.full((len(images), 2), len(images))
+
+
+def test_classifier_gets_resized_images_in_small_batches(spark):
+    pixels = pattern(1, 4, 5, 3).tobytes()
+    images = spark.range(0, 200, 1, 1).selectExpr("cast(id AS string) AS key", "4 AS height", "5 AS width").withColumn("data", F.lit(pixels))
+    found = [r["probabilities"][0] for r in classify_images(images, load_batch_size_model).collect()]
+    assert len(found) == 200 and max(found) * 224 * 224 * 3 * 4 <= 8 << 20
