@@ -175,3 +175,9 @@ def test_pixel_batches_are_worked_on_in_pieces_of_bounded_size():
     found = list(img.pieces(batch, growth=4))
     assert sum(p.num_rows for p in found) == 300
     assert max(4 * p.nbytes for p in found) <= img.MAX_BYTES_PER_BATCH
+
+
+def test_padded_images_leave_in_batches_of_bounded_size():
+    rows = ({"data": bytes(1 << 20)} for _ in range(40))
+    sizes = [b.nbytes for b in img._emit(rows, pa.schema([("data", pa.binary())]))]
+    assert sum(sizes) >= 40 << 20 and max(sizes) < 10 << 20
