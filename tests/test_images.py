@@ -181,3 +181,16 @@ def test_padded_images_leave_in_batches_of_bounded_size():
     rows = ({"data": bytes(1 << 20)} for _ in range(40))
     sizes = [b.nbytes for b in img._emit(rows, pa.schema([("data", pa.binary())]))]
     assert sum(sizes) >= 40 << 20 and max(sizes) < 10 << 20
+
+
+def test_cropping_moves_boxes_to_the_pixels_and_not_pixels_to_the_boxes(spark):
+    images = spark.range(4).selectExpr("id AS report_id", "2 AS height", "3 AS width", "cast(repeat('x', 18) AS binary) AS data")
+    boxes = spark.range(4).selectExpr("id AS report_id", "0.0D AS xmin", "0.0D AS ymin", "2.0D AS xmax", "1.0D AS ymax")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        crops = img.crop_to_detection(images, boxes)
+        assert "SortMergeJoin" not in crops._jdf.queryExecution().executedPlan().toString()
+        assert {(r["crop_height"], r["crop_width"], len(r["crop"])) for r in crops.collect()} == {(1, 2, 6)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
