@@ -139,3 +139,22 @@ def test_classifier_gets_resized_images_in_small_batches(spark):
     images = spark.range(0, 200, 1, 1).selectExpr("cast(id AS string) AS key", "4 AS height", "5 AS width").withColumn("data", F.lit(pixels))
     found = [r["probabilities"][0] for r in classify_images(images, load_batch_size_model).collect()]
     assert len(found) == 200 and max(found) * 224 * 224 * 3 * 4 <= 8 << 20
+
+
+def test_each_report_photo_is_embedded_once(spark, tables):
+    folder, seen = os.path.join(tables, "sf0.001"), tempfile.mkdtemp(prefix="embedded-")
+    reports = read_table(spark, folder, "reports")
+    # Made-up photos, all of the same grey.
+    images = reports.select("report_id").distinct().selectExpr("report_id", "2 AS height", "2 AS width", "cast(repeat('x', 12) AS binary) AS data")
+
+    def load():
+        def embed(pixels):
+            for _ in pixels:
+                os.close(tempfile.mkstemp(dir=seen)[0])
+            return np.ones((len(pixels), 4))
+
+        return embed
+
+    found = photos.match_report_images(reports, images, read_table(spark, folder, "detections").limit(0), load, dim=4)
+    assert found.count() > 0
+    assert len(os.listdir(seen)) == images.count()
