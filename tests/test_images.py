@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +196,12 @@ def test_cropping_moves_boxes_to_the_pixels_and_not_pixels_to_the_boxes(spark):
         assert {(r["crop_height"], r["crop_width"], len(r["crop"])) for r in crops.collect()} == {(1, 2, 6)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stored_pixels_are_read_a_few_images_at_a_time(spark):
+    rows = [(f"{i}.png", encode_png(pattern(i, 9, 31, 3), 2)) for i in range(40)]
+    assert img.decode_images(spark.createDataFrame(rows, "canonical_name string, content binary").coalesce(1)).where("error IS NULL").count() == 40
+    root = img.pixel_store(spark).root.removeprefix("file:")
+    groups = [f.metadata.row_group(i).num_rows for p in glob.glob(f"{root}/data/**/*.parquet", recursive=True)
+              for f in [pq.ParquetFile(p)] for i in range(f.metadata.num_row_groups)]
+    assert sum(groups) >= 40 and max(groups) <= 8
