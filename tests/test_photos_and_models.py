@@ -45,6 +45,14 @@ def test_download_logs_failures_and_feeds_identity_rows(spark):
     assert len(rows["8_1.png"]["data"]) == 8 * 8 * 3
 
 
+def test_downloads_are_spread_over_tasks(spark):
+    rows = [(i, f"https://x/{i}.png", f"{i}_1.png") for i in range(64)]
+    catalog = spark.createDataFrame(rows, "internal_id long, url string, image_file string")
+    log = photos.download_photos(catalog, made_up_fetch, tempfile.mkdtemp(prefix="download-test-"))
+    tasks = log.select("image_file", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 64 and len({r["task"] for r in tasks}) > 1
+
+
 def load_mean_model():
     def run(images):
         return np.asarray([im.reshape(-1, 3).mean(axis=0) for im in images])
