@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from snoutline.operators import reports as rep
+from snoutline.operators.images import open_images, pixel_store
 from snoutline.operators.inference import classify_images, detect_objects, embed_images
 from snoutline.operators.matching import approx_match_reports, match_reports
 from snoutline.plans import photos
@@ -53,6 +54,19 @@ def test_downloads_are_spread_over_tasks(spark):
     assert len(tasks) == 64 and len({r["task"] for r in tasks}) > 1
 
 
+def test_small_images_share_tasks(spark):
+    images = [(f"{i}.png", bytearray(encode_png(pattern(i, 5 + i, 6, 3), 2))) for i in range(40)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        opened = open_images(spark.createDataFrame(images, "canonical_name string, content binary"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r["canonical_name"]: r["height"] for r in opened.collect()} == {f"{i}.png": 5 + i for i in range(40)}
+    batch = opened.agg(F.max("batch_id")).first()[0]
+    stored = pixel_store(spark).read(spark).where(F.col("batch_id") == batch)
+    assert stored.select(F.input_file_name()).distinct().count() <= spark.sparkContext.defaultParallelism + 1
+
+
 def load_mean_model():
     def run(images):
         return np.asarray([im.reshape(-1, 3).mean(axis=0) for im in images])
