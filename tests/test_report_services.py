@@ -7,7 +7,7 @@ import json
 import os
 
 from snoutline.operators.matching import answer_reports, group_reports
-from snoutline.operators.images import decode_images
+from snoutline.operators.images import decode_images, pixel_store, size_store
 from snoutline.operators.photo_checks import check_report_photos
 from snoutline.sources.exports import parse_export_files
 from snoutline.sources.tables import read_table
@@ -60,6 +60,18 @@ def test_photo_checks_name_the_first_problem(spark):
     }
 
 
+def test_photo_checks_measure_photos_without_keeping_pixels(spark):
+    photo = bytearray(encode_png(pattern(91, 6, 11, 3), 2))
+    photos = spark.createDataFrame([("a.png", photo), ("b.png", photo)], "path string, content binary")
+    reports = spark.createDataFrame([(1, "a.png", 11, 6), (2, "b.png", 6, 11)], "report_id long, image_path string, image_width int, image_height int")
+    kept, measured = pixel_store(spark).parts(spark), len(size_store(spark).parts(spark))
+    for _ in range(2):
+        found = check_report_photos(reports, photos).collect()
+        assert [tuple(r) for r in found] == [("b.png", 2, "wrong_size", 11, 6)]
+        assert pixel_store(spark).parts(spark) == kept
+    assert sum(p.rows for p in size_store(spark).parts(spark)[measured:]) == 1
+
+
 def test_jpeg_photos_decode_and_cut_ones_do_not(spark, tables):
     photos = read_table(spark, os.path.join(tables, "sf0.01"), "report_photos").where("hex(content) LIKE 'FFD8FF%FFD9' AND length > 2000")
     path, _, content = photos.orderBy("length").first()
