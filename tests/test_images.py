@@ -205,3 +205,18 @@ def test_stored_pixels_are_read_a_few_images_at_a_time(spark):
     groups = [f.metadata.row_group(i).num_rows for p in glob.glob(f"{root}/data/**/*.parquet", recursive=True)
               for f in [pq.ParquetFile(p)] for i in range(f.metadata.num_row_groups)]
     assert sum(groups) >= 40 and max(groups) <= 8
+
+
+def test_a_task_reads_few_stored_pixels(spark):
+    noise = np.random.default_rng(3).integers(0, 256, (48, 750_000), dtype=np.uint8)
+    rows = [(f"noise-{i}", 500, 500, bytearray(px)) for i, px in enumerate(noise)]
+    store = img.pixel_store(spark)
+    batch = max((p.last for p in store.parts(spark)), default=-1) + 1
+    stored = spark.createDataFrame(rows, "digest string, height int, width int, data binary").withColumn("batch_id", F.lit(batch).cast("long"))
+    store.put(spark, stored.coalesce(1), batch)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        found = img.with_pixels(stored.drop("data")).groupBy(F.spark_partition_id()).agg(F.sum(F.length("data")).alias("bytes")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(r["bytes"] for r in found) == noise.nbytes and max(r["bytes"] for r in found) <= 24 << 20
