@@ -89,6 +89,21 @@ def test_many_sidecars_are_spread_over_subfolders_and_listed_by_tasks(spark):
     assert back.inputFiles() == []
 
 
+def test_a_task_fills_the_subfolders_of_many_files_one_after_the_other(spark):
+    from snoutline.sources.files import SUBFOLDERS, write_files
+
+    # Every name comes twice.
+    rows = spark.range(6000).select(F.concat(F.col("id") % 3000, F.lit("_1.json")).alias("file"), F.lit("{}").alias("text"))
+    written = write_files(rows, tempfile.mkdtemp(prefix="filled-subfolders-"), "file", "text", spread=True)
+    tasks: dict[int, list[int]] = {}
+    for r in written.select("name", F.spark_partition_id().alias("task"), (F.crc32("name") % SUBFOLDERS).alias("folder")).collect():
+        tasks.setdefault(r["task"], []).append(r["folder"])
+    assert sum(map(len, tasks.values())) == 3000
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(folders == sorted(folders) for folders in tasks.values())
+    assert sum(len(set(folders)) for folders in tasks.values()) == len({f for folders in tasks.values() for f in folders})
+
+
 def test_split_manifests_round_trip(spark):
     from snoutline.sources.manifests import read_manifest, write_split_manifests
 
